@@ -16,7 +16,7 @@ def feed_fields(line: Column) -> Column:
     fields.  Trailing empty fields are removed first, so nine fields
     followed by commas count as nine, and an empty line is one empty field.
     """
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def csv_fields(line: Column) -> Column:
@@ -26,14 +26,15 @@ def csv_fields(line: Column) -> Column:
     stands for one); every field then loses leading and trailing characters
     at or below U+0020.
     """
-    raw = F.regexp_extract_all(line, F.lit(r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    # A comma splits when an even number of quotes follows it.
+    raw = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
 
     def clean(field: Column) -> Column:
         unquoted = F.when(
-            field.rlike(r'^"(?:[^"]|"")*"$'),
+            field.rlike(r'^"(?:[^"]|"")*"\z'),
             F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"'),
         ).otherwise(field)
-        return F.regexp_replace(unquoted, rf"^{_LOW_CHARS}+|{_LOW_CHARS}+$", "")
+        return F.regexp_replace(unquoted, rf"^{_LOW_CHARS}+|{_LOW_CHARS}+\z", "")
 
     return F.transform(raw, clean)
 

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NET = F.col("departing_people_count") - F.col("arriving_people_count")
+
+def _net():
+    return F.col("departing_people_count") - F.col("arriving_people_count")
 
 
 def baseline_anomalies(
@@ -25,7 +27,7 @@ def baseline_anomalies(
     where the profile has two or more training rows and std above zero.
     """
     rows = hourly.select(
-        "borough", "hour_start", "hour", F.dayofweek("day").alias("weekday"), "day", _NET.cast("bigint").alias("net")
+        "borough", "hour_start", "hour", F.dayofweek("day").alias("weekday"), "day", _net().cast("bigint").alias("net")
     )
     profile = (
         rows.where(F.col("day").between(F.lit(train_first), F.lit(train_last)))

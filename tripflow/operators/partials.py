@@ -17,7 +17,7 @@ LABELS = ("borough", "day", "hour")
 
 def typed_labels(partials: DataFrame) -> DataFrame:
     """Labels typed: ``day`` as a date, ``hour`` as an integer 0-23."""
-    return partials.withColumn("day", F.try_to_date(F.col("day"), F.lit("yyyy-MM-dd"))).withColumn(
+    return partials.withColumn("day", F.try_to_date(F.col("day"), "yyyy-MM-dd")).withColumn(
         "hour", F.col("hour").try_cast("int")
     )
 
