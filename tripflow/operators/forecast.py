@@ -29,21 +29,30 @@ def baseline_anomalies(
     rows = hourly.select(
         "borough", "hour_start", "hour", F.dayofweek("day").alias("weekday"), "day", _net().cast("bigint").alias("net")
     )
+    wide = "decimal(38,0)"
     profile = (
         rows.where(F.col("day").between(F.lit(train_first), F.lit(train_last)))
         .groupBy("borough", "weekday", "hour")
         .agg(
             F.avg("net").alias("mean"),
             F.stddev_pop("net").alias("std"),
-            F.count(F.lit(1)).alias("n"),
+            F.count(F.lit(1)).cast(wide).alias("n"),
+            F.sum("net").cast(wide).alias("s"),
+            F.sum(F.col("net").cast(wide) * F.col("net").cast(wide)).alias("ss"),
         )
-        .where((F.col("n") >= 2) & (F.col("std") > 0))
     )
+    # n * variance, exact in integers: std > 0 and z > t are decided without
+    # rounding (z = (n*net - s) / sqrt(n*ss - s^2)).
+    spread = F.col("n") * F.col("ss") - F.col("s") * F.col("s")
+    profile = profile.where((F.col("n") >= 2) & (spread > 0)).withColumn("spread", spread)
     scored = rows.where(F.col("day").between(F.lit(score_first), F.lit(score_last))).join(
         profile, ["borough", "weekday", "hour"]
     )
+    lead = F.col("n") * F.col("net").cast(wide) - F.col("s")
+    t2 = F.lit(float(z_threshold) ** 2).cast("decimal(38,6)")
+    exceeds = (lead > 0) & (lead * lead > t2 * F.col("spread")) if z_threshold >= 0 else F.lit(True)
     z = (F.col("net") - F.col("mean")) / F.col("std")
-    return scored.select("borough", "hour_start", "net", "mean", "std", z.alias("z")).where(F.col("z") > z_threshold)
+    return scored.where(exceeds).select("borough", "hour_start", "net", "mean", "std", z.alias("z"))
 
 
 def hourly_forecast(hourly: DataFrame, history_days: int = 7) -> DataFrame:

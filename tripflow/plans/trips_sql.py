@@ -192,14 +192,15 @@ rows AS (
   FROM hourly
 ),
 profile AS (
-  SELECT borough, weekday, hour, avg(net) AS mean, stddev_pop(net) AS std, count(*) AS n
+  SELECT borough, weekday, hour, avg(net) AS mean, stddev_pop(net) AS std, CAST(count(*) AS HUGEINT) AS n,
+         CAST(sum(net) AS HUGEINT) AS s, sum(CAST(net AS HUGEINT) * net) AS ss
   FROM rows WHERE day BETWEEN DATE '2018-11-01' AND DATE '2018-11-30'
   GROUP BY borough, weekday, hour
 )
 SELECT r.borough, r.hour_start, r.net, p.mean, p.std, (r.net - p.mean) / p.std AS z
 FROM rows r JOIN profile p ON r.borough = p.borough AND r.weekday = p.weekday AND r.hour = p.hour
-WHERE r.day BETWEEN DATE '2018-12-01' AND DATE '2018-12-31' AND p.n >= 2 AND p.std > 0
-  AND (r.net - p.mean) / p.std > 3"""
+WHERE r.day BETWEEN DATE '2018-12-01' AND DATE '2018-12-31' AND p.n >= 2 AND p.n * p.ss - p.s * p.s > 0
+  AND p.n * r.net - p.s > 0 AND (p.n * r.net - p.s) * (p.n * r.net - p.s) > 9 * (p.n * p.ss - p.s * p.s)"""
 
 STATE_DOCUMENTS_SQL = (
     _with(ZONES_CTE, VALID_EVENTS_CTE, hourly_cte(), RUNNING_CTE) + STATE_DOC_SELECT + STATE_DOC_JSON + " FROM running"
