@@ -179,3 +179,22 @@ def test_anomaly_episodes_merge_consecutive_windows(events):
         ("North", h(1, 23)): (h(2, 1), 1, 5),
         ("South", h(31, 22, 12)): (dt.datetime(2019, 1, 1, 1), 2, 6),
     }
+
+
+def test_fail_mode_raises_on_malformed_known_location(spark):
+    zones = zones_from_lines(zone_lines(spark, ZONES))
+    strict = PARAMS.with_(on_error="fail")
+    unknown_only = feed_lines(spark, [LINES[1], LINES[12]])
+    assert cleanse.accepted(cleanse.classify_feed(unknown_only, zones, strict)).count() == 1
+    bad = feed_lines(spark, [LINES[1], "1,0,2018-11-01T00:00:00.000Z,1,oops,0.0,1,0.0,1"])
+    with pytest.raises(Exception, match="malformed feed record"):
+        cleanse.classify_feed(bad, zones, strict).count()
+
+
+def test_zone_line_without_four_fields_fails_the_load(spark):
+    from tripflow.sources.zones import zone_scan
+
+    with pytest.raises(Exception, match="zone line without four fields"):
+        zone_scan(zone_lines(spark, [*ZONES, "5,East,Pier"])).count()
+    rows = zone_scan(zone_lines(spark, [*ZONES, '5,"East","Pier","Outer"'])).where("location_key = '5'").collect()
+    assert rows[0].borough == "East"

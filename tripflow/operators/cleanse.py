@@ -104,7 +104,13 @@ def classify_feed(lines: DataFrame, zones: DataFrame, params: FlowParams = DEFAU
         .when(~parsed_ok, F.lit("malformed"))
         .when(~in_day_range(F.col("ts"), params), F.lit("out_of_range"))
     )
-    return typed.withColumn("day", F.to_date("ts")).withColumn("reason", reason).drop("_zone_key")
+    out = typed.withColumn("day", F.to_date("ts")).withColumn("reason", reason).drop("_zone_key")
+    if params.on_error == "fail":
+        # The reason is malformed only after the zone join matched, so a bad
+        # record at an unknown location is still rejected quietly.
+        failing = F.concat(F.lit("malformed feed record at offset "), F.col("record_offset").cast("string"))
+        out = out.where(F.when(F.col("reason") == "malformed", F.raise_error(failing)).otherwise(F.lit(True)))
+    return out
 
 
 def accepted(classified: DataFrame) -> DataFrame:

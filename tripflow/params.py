@@ -37,6 +37,8 @@ class FlowParams:
     threshold (L): people; a window alerts when departing - arriving > L.
     header_prefix: feed lines starting with it are headers.
     watermark_delay: event-time watermark delay of the streaming jobs.
+    on_error: "drop" quarantines malformed records; "fail" stops the job
+        at the first malformed record at a known location.
     """
 
     first_day: dt.date = dt.date(2018, 11, 1)
@@ -46,6 +48,7 @@ class FlowParams:
     header_prefix: str = "event_type"
     watermark_delay: str = "6 seconds"
     watermark_delay_ms: int = 6000
+    on_error: str = "drop"
 
     def with_(self, **changes) -> "FlowParams":
         values = {**self.__dict__, **changes}

@@ -22,9 +22,9 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     modest files; a final newline does not create an extra empty line, and
     carriage returns stay in the line text.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", False).text(folder)
+    files = spark.read.text(folder, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select("file_path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 

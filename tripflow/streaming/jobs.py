@@ -201,6 +201,11 @@ def start_dual_output(
     ]
 
 
+def start_console_tap(frame: DataFrame, rows: int = 20, output_mode: str = "append") -> StreamingQuery:
+    """Print a stream's micro-batches to the console, for debugging."""
+    return frame.writeStream.format("console").outputMode(output_mode).option("numRows", rows).start()
+
+
 def start_feed_landing(
     lines: DataFrame,
     zones: DataFrame,
