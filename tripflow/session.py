@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,19 +22,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  The library never invents one: on a cluster it
-    must be a shared file system, so a missing setting is an error.
+    checkpoint directory).  On a cluster it must be a shared file system,
+    so a missing setting is an error there; a local-mode session (one
+    machine) without one gets a fresh folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder"
-        )
+        if not root and context.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-")
+        if not root:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
