@@ -101,3 +101,28 @@ def test_folder_index_overwrites_replayed_epochs(spark, scratch):
     idx.write(spark.createDataFrame([("a", 2)], "doc_id string, n bigint"), "nyc-state", 1)
     got = {r.doc_id: r.n for r in idx.current(spark, "nyc-state").collect()}
     assert got == {"a": 2, "b": 1}
+
+
+def test_http_transport_builds_bulk_requests(monkeypatch):
+    from tripflow.sinks import index as index_sink
+
+    sent = {}
+
+    class Reply:
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return b'{"errors": false, "items": []}'
+
+    def fake_urlopen(request, timeout):
+        sent["url"], sent["body"], sent["type"] = request.full_url, request.data, request.get_header("Content-type")
+        return Reply()
+
+    monkeypatch.setattr(index_sink.urllib.request, "urlopen", fake_urlopen)
+    transport = index_sink.HttpTransport("http://search.example:9200/")
+    assert send_bulk(['{"index":{}}\n{"a":1}\n'], transport, 1) == 1
+    assert sent == {"url": "http://search.example:9200/_bulk", "body": b'{"index":{}}\n{"a":1}\n', "type": "application/x-ndjson"}

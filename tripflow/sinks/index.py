@@ -16,6 +16,7 @@ Both key documents by doc_id, so a re-sent document overwrites.
 from __future__ import annotations
 
 import json
+import urllib.request
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,27 @@ def send_bulk(bodies: Iterable[str], transport: Callable[[str], dict], docs_per_
     return sent
 
 
+class HttpTransport:
+    """POST a bulk body to ``<base_url>/_bulk`` and return the decoded reply.
+
+    Picklable, so executors can use it; every request carries the NDJSON
+    content type the bulk endpoint expects.
+    """
+
+    def __init__(self, base_url: str, timeout: float = 30.0, headers: dict | None = None):
+        self.base_url = base_url.rstrip("/")
+        self.timeout = timeout
+        self.headers = dict(headers or {})
+
+    def request(self, body: str) -> urllib.request.Request:
+        headers = {"Content-Type": "application/x-ndjson", **self.headers}
+        return urllib.request.Request(f"{self.base_url}/_bulk", data=body.encode("utf-8"), headers=headers, method="POST")
+
+    def __call__(self, body: str) -> dict:
+        with urllib.request.urlopen(self.request(body), timeout=self.timeout) as reply:
+            return json.loads(reply.read().decode("utf-8"))
+
+
 class BulkIndex:
     """Deliver documents with bulk requests from the executors.
 

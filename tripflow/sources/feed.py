@@ -50,8 +50,10 @@ def read_kafka_feed(spark: SparkSession, servers: str, topic: str, **options: st
     """The feed as a stream from a Kafka topic (needs the Kafka connector).
 
     The value is decoded as UTF-8 text; the record key is not read.  The
-    broker's offset and append time become record_offset and published_at.
-    Offsets are tracked in the query checkpoint.
+    broker's offset and append time become record_offset and published_at,
+    so the topic is expected to have one partition (offsets, and publish
+    order, are per partition).  Offsets are tracked in the query checkpoint,
+    not in a consumer group.
     """
     use_utc(spark)
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
