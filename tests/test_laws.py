@@ -146,3 +146,18 @@ def test_forecast_is_the_trailing_mean_of_the_same_hour(spark, folder):
         total = sum(history.get((r.borough, r.forecast_day - dt.timedelta(days=k), r.hour), 0) for k in range(1, 8))
         assert r.history_days == days
         assert abs(r.departing_people_forecast - total / days) < 1e-9
+
+
+def test_forecast_accuracy_matches_a_direct_computation(spark, folder):
+    rows = [r for r in trips.hourly_outflow_forecast(spark, folder).collect() if r.actual_departing is not None]
+    by_borough: dict[str, list] = {}
+    for r in rows:
+        by_borough.setdefault(r.borough, []).append(r)
+    got = {r.borough: r for r in trips.forecast_accuracy(spark, folder).collect()}
+    assert set(got) == set(by_borough)
+    for borough, items in by_borough.items():
+        n = len(items)
+        mae = sum(abs(r.departing_people_forecast - r.actual_departing) for r in items) / n
+        bias = sum(r.departing_people_forecast - r.actual_departing for r in items) / n
+        assert got[borough].hours == n
+        assert abs(got[borough].departing_mae - mae) < 1e-9 and abs(got[borough].departing_bias - bias) < 1e-9

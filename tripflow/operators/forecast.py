@@ -99,3 +99,21 @@ def hourly_forecast(hourly: DataFrame, history_days: int = 7) -> DataFrame:
         F.when(in_history, F.coalesce("actual_departing", F.lit(0))).cast("bigint").alias("actual_departing"),
         F.when(in_history, F.coalesce("actual_arriving", F.lit(0))).cast("bigint").alias("actual_arriving"),
     )
+
+
+def forecast_accuracy(forecast: DataFrame) -> DataFrame:
+    """Per borough: how far the next-day hourly forecast was from the actual
+    flows, over forecast hours that have actuals.
+
+    hours: forecast hours scored; departing_mae / arriving_mae: mean
+    absolute error in people; departing_bias: mean of forecast minus actual.
+    """
+    scored = forecast.where(F.col("actual_departing").isNotNull())
+    dep_err = F.col("departing_people_forecast") - F.col("actual_departing")
+    arr_err = F.col("arriving_people_forecast") - F.col("actual_arriving")
+    return scored.groupBy("borough").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(dep_err)).alias("departing_mae"),
+        F.avg(F.abs(arr_err)).alias("arriving_mae"),
+        F.avg(dep_err).alias("departing_bias"),
+    )

@@ -105,6 +105,10 @@ def hourly_outflow_forecast(spark: SparkSession, folder: str, params: FlowParams
     return forecast.hourly_forecast(hourly_flows(spark, folder, params))
 
 
+def forecast_accuracy(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
+    return forecast.forecast_accuracy(hourly_outflow_forecast(spark, folder, params))
+
+
 def state_documents(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
     return documents.state_documents(running_totals(spark, folder, params))
 
