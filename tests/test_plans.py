@@ -51,3 +51,9 @@ def test_record_keys_stay_in_the_jvm(spark, folder, capsys):
     text = plan_text(feed.record_keys(spark, folder), capsys)
     assert "EvalPython" not in text
     assert "ReadSchema: struct<record_offset:bigint,line:string>" in text
+
+
+def test_feed_fields_are_parsed_once(spark, folder, capsys):
+    text = plan_text(feed.feed_landing(spark, folder), capsys)
+    physical = text.split("== Physical Plan ==")[-1]
+    assert physical.count("gettimestamp(") == 1

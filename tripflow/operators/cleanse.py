@@ -91,7 +91,10 @@ def classify_feed(lines: DataFrame, zones: DataFrame, params: FlowParams = DEFAU
     base = lines.withColumn("is_marker", marker).withColumn("tokens", feed_fields(line))
     base = base.withColumn("location_text", F.get(F.col("tokens"), 3))
     joined = base.join(dim, base["location_text"] == dim["_zone_key"], "left")
-    typed = joined.select("*", *typed_fields(F.col("tokens")))
+    # Parse once: the fields come out of a one-row generator, which Catalyst
+    # does not inline, so the rejection filter and the projection that
+    # follow read the parsed columns instead of each re-parsing the tokens.
+    typed = joined.select("*", F.inline(F.array(F.struct(*typed_fields(F.col("tokens"))))))
     parsed_ok = F.lit(True)
     for name in EVENT_COLUMNS:
         parsed_ok = parsed_ok & F.col(name).isNotNull()
