@@ -42,21 +42,23 @@ def csv_fields(line: Column) -> Column:
 def java_string_hash(text: Column) -> Column:
     """The 32-bit string hash ``h = 31*h + u`` over UTF-16 code units.
 
-    Computed JVM-side: the text is encoded as UTF-16BE, each 4-hex-digit
-    group is one code unit (a character outside the Basic Multilingual
-    Plane gives two), and the fold wraps modulo 2^32 before being read as a
-    signed 32-bit number.  Returns BIGINT; null for null text.
+    Computed JVM-side as a fold over the text's characters: a character
+    outside the Basic Multilingual Plane counts as its two surrogate code
+    units.  The fold wraps modulo 2^32 and the result is read as a signed
+    32-bit number.  Returns BIGINT; null for null text.
     """
-    hexed = F.hex(F.encode(text, "UTF-16BE"))
-    units = F.transform(
-        F.regexp_extract_all(hexed, F.lit("([0-9A-F]{4})"), F.lit(1)),
-        lambda u: F.conv(u, 16, 10).cast("bigint"),
-    )
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda h, u: F.pmod(h * 31 + u, F.lit(4294967296)),
-    )
+    modulus = F.lit(4294967296)
+    code_points = F.transform(F.split(text, "", -1), lambda c: F.ascii(c).cast("bigint"))
+
+    def step(h: Column, cp: Column) -> Column:
+        offset = cp - 65536
+        high = F.lit(0xD800) + F.shiftright(offset, 10)
+        low = F.lit(0xDC00) + offset.bitwiseAND(F.lit(1023))
+        single = F.pmod(h * 31 + cp, modulus)
+        pair = F.pmod(F.pmod(h * 31 + high, modulus) * 31 + low, modulus)
+        return F.when(cp >= 65536, pair).otherwise(single)
+
+    folded = F.aggregate(code_points, F.lit(0).cast("bigint"), step)
     return F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
 
 
