@@ -161,3 +161,10 @@ def test_forecast_accuracy_matches_a_direct_computation(spark, folder):
         bias = sum(r.departing_people_forecast - r.actual_departing for r in items) / n
         assert got[borough].hours == n
         assert abs(got[borough].departing_mae - mae) < 1e-9 and abs(got[borough].departing_bias - bias) < 1e-9
+
+
+def test_reject_reasons_use_the_known_vocabulary(spark, folder):
+    from tripflow.params import REJECT_REASONS
+
+    seen = {r.reason for r in feed.cleanse_rejects(spark, folder).select("reason").distinct().collect()}
+    assert seen <= set(REJECT_REASONS) and "header" in seen

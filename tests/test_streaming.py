@@ -129,3 +129,13 @@ def test_feed_landing_survives_restart(spark, zones, scratch):
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
     assert sorted(r.trip_id for r in events.collect()) == [1, 2, 3]
     assert sorted((r.reason, r.line) for r in quarantine.collect()) == [("arity", "bad line"), ("header", "event_type,x")]
+
+
+def test_console_tap_prints_batches(spark, zones, scratch):
+    write_segments(f"{scratch}/feed", SEGMENTS[:1])
+    lines = read_feed_segments(spark, f"{scratch}/feed")
+    query = jobs.start_console_tap(lines.select("record_offset", "line"), trigger={"availableNow": True})
+    query.awaitTermination()
+    progress = query.recentProgress
+    assert "Console" in progress[0]["sink"]["description"]
+    assert sum(p["numInputRows"] for p in progress) == 3

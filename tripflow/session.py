@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +37,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = context.getCheckpointDir()
     return root.rstrip("/")
 
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/tripflow-{name}-{uuid.uuid4().hex[:12]}"

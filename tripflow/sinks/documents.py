@@ -64,9 +64,3 @@ def bulk_payloads(state_docs: DataFrame, anomaly_docs: DataFrame) -> DataFrame:
     """Bulk bodies for both indices, one document per request."""
     return bulk_bodies(state_docs, STATE_INDEX).unionByName(bulk_bodies(anomaly_docs, ANOMALY_INDEX))
 
-
-def index_documents(state_docs: DataFrame, anomaly_docs: DataFrame) -> DataFrame:
-    """Both document families as (index_name, doc_id, document)."""
-    return state_docs.select(F.lit(STATE_INDEX).alias("index_name"), "doc_id", "document").unionByName(
-        anomaly_docs.select(F.lit(ANOMALY_INDEX).alias("index_name"), "doc_id", "document")
-    )

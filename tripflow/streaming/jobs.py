@@ -201,9 +201,10 @@ def start_dual_output(
     ]
 
 
-def start_console_tap(frame: DataFrame, rows: int = 20, output_mode: str = "append") -> StreamingQuery:
+def start_console_tap(frame: DataFrame, rows: int = 20, output_mode: str = "append", trigger=None) -> StreamingQuery:
     """Print a stream's micro-batches to the console, for debugging."""
-    return frame.writeStream.format("console").outputMode(output_mode).option("numRows", rows).start()
+    writer = frame.writeStream.format("console").outputMode(output_mode).option("numRows", rows)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def start_feed_landing(
