@@ -3,14 +3,20 @@
 A window with no partition key would move every row to one task.  Instead
 the rows are range-partitioned on the order (Spark samples the keys, so
 blocks come out balanced even when one file or one instant holds a large
-share of the rows), the block of each row is pinned with a reliable
-checkpoint, per-block totals are reduced to a table of one row per block,
-and a running scan inside each block is offset by the scan over the
-preceding blocks.
+share of the rows), and each range partition becomes one block.  The
+blocks are written once, bucketed by block, to the checkpoint folder: that
+pins every row's block (a recomputed task after an executor loss cannot
+move rows between blocks) and lets the per-block aggregate and the
+in-block window read the blocks in place, with no further shuffle.
+Per-block totals are reduced to a table of one row per block, and a
+running scan inside each block is offset by the scan over the preceding
+blocks.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +27,20 @@ _BLOCK = "_block"
 
 def _blocks(df: DataFrame, order_cols, blocks: int | None) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_root(spark)
+    root = checkpoint_root(spark)
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(blocks, *order_cols).withColumn(_BLOCK, F.spark_partition_id())
-    # Pin the sampled block boundaries: a recomputed partition after an
-    # executor loss must land in the same block.
-    return ranged.checkpoint(eager=True)
+    # Each range partition holds exactly one block, so every task writes a
+    # single bucket file and the write adds no shuffle.
+    name = f"tripflow_blocks_{uuid.uuid4().hex}"
+    writer = ranged.write.bucketBy(blocks, _BLOCK).sortBy(_BLOCK, *order_cols).option("path", f"{root}/{name}")
+    writer.saveAsTable(name)
+    table = spark.table(name)
+    # The DataFrame keeps the resolved, bucketed relation; the catalog entry
+    # is only needed to read it back (dropping it keeps the files).
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def global_sequence(df: DataFrame, order_cols, seq_col: str = "seq", blocks: int | None = None) -> DataFrame:
