@@ -57,3 +57,12 @@ def test_feed_fields_are_parsed_once(spark, folder, capsys):
     text = plan_text(feed.feed_landing(spark, folder), capsys)
     physical = text.split("== Physical Plan ==")[-1]
     assert physical.count("gettimestamp(") == 1
+
+
+def test_archive_sequence_reads_blocks_in_place(spark, folder, capsys):
+    from tripflow.plans import archive
+
+    text = plan_text(archive.archive_order(spark, folder), capsys)
+    physical = text.split("== Physical Plan ==")[-1]
+    assert "Bucketed: true" in physical
+    assert "hashpartitioning" not in physical
