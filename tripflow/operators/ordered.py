@@ -34,7 +34,7 @@ def _blocks(df: DataFrame, order_cols, blocks: int | None) -> DataFrame:
     # Each range partition holds exactly one block, so every task writes a
     # single bucket file and the write adds no shuffle.
     name = f"tripflow_blocks_{uuid.uuid4().hex}"
-    writer = ranged.write.bucketBy(blocks, _BLOCK).sortBy(_BLOCK, *order_cols).option("path", f"{root}/{name}")
+    writer = ranged.write.bucketBy(blocks, _BLOCK).option("path", f"{root}/{name}")
     writer.saveAsTable(name)
     table = spark.table(name)
     # The DataFrame keeps the resolved, bucketed relation; the catalog entry
