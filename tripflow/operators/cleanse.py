@@ -63,6 +63,16 @@ def typed_fields(tokens: Column) -> list[Column]:
     ]
 
 
+def computed_once(df: DataFrame, keep, *columns: Column) -> DataFrame:
+    """``keep`` plus ``columns``, evaluated once per row.
+
+    The columns come out of a one-row generator, which Catalyst does not
+    inline: a filter that follows reads them instead of copying their
+    (costly) expressions into both the filter and the projection.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def header_filter(lines: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
     """Records whose line is present and does not start with the header prefix."""
     line = F.col("line")
@@ -73,7 +83,7 @@ def header_filter(lines: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
 
 def tokenise_arity(lines: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
     """Header-filtered records split into fields, keeping exactly nine."""
-    tokens = header_filter(lines, params).select("record_offset", feed_fields(F.col("line")).alias("tokens"))
+    tokens = computed_once(header_filter(lines, params), ["record_offset"], feed_fields(F.col("line")).alias("tokens"))
     return tokens.where(F.size("tokens") == 9)
 
 
@@ -91,10 +101,9 @@ def classify_feed(lines: DataFrame, zones: DataFrame, params: FlowParams = DEFAU
     base = lines.withColumn("is_marker", marker).withColumn("tokens", feed_fields(line))
     base = base.withColumn("location_text", F.get(F.col("tokens"), 3))
     joined = base.join(dim, base["location_text"] == dim["_zone_key"], "left")
-    # Parse once: the fields come out of a one-row generator, which Catalyst
-    # does not inline, so the rejection filter and the projection that
-    # follow read the parsed columns instead of each re-parsing the tokens.
-    typed = joined.select("*", F.inline(F.array(F.struct(*typed_fields(F.col("tokens"))))))
+    # Parse once, so the rejection filter and the projection that follow
+    # read the parsed columns instead of each re-parsing the tokens.
+    typed = computed_once(joined, ["*"], *typed_fields(F.col("tokens")))
     parsed_ok = F.lit(True)
     for name in EVENT_COLUMNS:
         parsed_ok = parsed_ok & F.col(name).isNotNull()
@@ -142,8 +151,8 @@ def unknown_locations(lines: DataFrame, zones: DataFrame, params: FlowParams = D
     """Per location text of nine-field records that no zone key equals:
     the number of records and the first publish time."""
     base = lines.where(F.col("line").isNotNull() & ~F.col("line").startswith(params.header_prefix))
-    tokens = feed_fields(F.col("line"))
-    base = base.select("published_at", tokens.alias("tokens")).where(F.size("tokens") == 9)
+    base = computed_once(base, ["published_at"], feed_fields(F.col("line")).alias("tokens"))
+    base = base.where(F.size("tokens") == 9)
     base = base.select("published_at", F.get(F.col("tokens"), 3).alias("location_text"))
     dim = zone_dimension(zones, ("location_key",))
     unknown = base.join(dim, base["location_text"] == dim["location_key"], "left_anti")
