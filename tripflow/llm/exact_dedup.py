@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import pinned, shared_folder, texts
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Reserving disk ahead costs megabytes for each of many small stores.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text):
@@ -41,15 +44,17 @@ def _retained(spark, arrivals: str, folder: str, files_per_batch: int | None) ->
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         run = (
             state.writeStream.outputMode("update").foreachBatch(write_changes)
             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
         )
     finally:
-        spark.conf.set(_PROVIDER, before) if before else spark.conf.unset(_PROVIDER)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
     run.awaitTermination()
     # The count of a digest only grows, so its latest change is the largest.
     latest = F.max(F.struct("group_size", "keep")).alias("last")
