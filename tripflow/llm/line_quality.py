@@ -25,6 +25,7 @@ from tripflow.llm.corpus import texts
 
 SAMPLE_DOCUMENTS = 6_000
 TRAINING_LINES = 64  # longer documents train as several sequences
+TRAINING_SEQUENCES = 1_000  # judged at once
 CHUNK = 2_000_000  # characters judged at once
 SCHEMA = "doc_id bigint, score double"
 
@@ -136,27 +137,40 @@ def fit_field(documents: list[str], good: np.ndarray, rounds: int = 3, steps: in
     features, _ = line_features([line for lines in split for line in lines])
     owner, first, last = np.array(owner), np.array(first), np.array(last)
     inputs = with_neighbours(features, first, last)
-    at = first[:, None] + np.arange((last - first).max() + 1)
-    present = at <= last[:, None]
-    at = np.minimum(at, len(owner) - 1)
+    # Sequences of like length run together, a bounded number at once.
+    widths = np.ceil(np.log2(last - first + 2)).astype(int)
+    groups = []
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        for part in np.array_split(alike, -(-len(alike) // TRAINING_SEQUENCES)):
+            at = first[part, None] + np.arange((last - first)[part].max() + 1)
+            groups.append((np.minimum(at, last[part, None]), at <= last[part, None]))
+
+    def judged() -> tuple[np.ndarray, np.ndarray]:
+        """Each line's chance to be good, and the expected label changes."""
+        potential, chance, expected = inputs @ weights, np.zeros(len(owner)), np.zeros((2, 2))
+        for at, present in groups:
+            good_lines, changes_of = marginals(potential[at], present, step)
+            chance[at[present]] = good_lines[present]
+            expected += changes_of
+        return chance, expected
+
     balance = np.where(good[owner] == 1, 0.5 / max(good.mean(), 1e-6), 0.5 / max(1 - good.mean(), 1e-6))
     label = good[owner].astype(float)
     weights, step = np.zeros(inputs.shape[1]), np.zeros((2, 2))
     for turn in range(rounds):
-        y = label[at]
-        seen = np.stack([1 - y, y], axis=2)
-        changes = np.einsum("nta,ntb,nt->ab", seen[:, :-1], seen[:, 1:], present[:, 1:].astype(float))
+        changes = np.zeros((2, 2))
+        for at, present in groups:
+            seen = np.stack([1 - label[at], label[at]], axis=2)
+            changes += np.einsum("nta,ntb,nt->ab", seen[:, :-1], seen[:, 1:], present[:, 1:].astype(float))
         moments = [np.zeros(weights.size + 4), np.zeros(weights.size + 4)]
         for k in range(1, steps + 1):
-            chance, expected = marginals((inputs @ weights)[at], present, step)
-            error = np.zeros(len(owner))
-            error[at[present]] = (y - chance)[present]
-            gradient = np.concatenate([inputs.T @ (error * balance) / len(owner) - 1e-4 * weights, ((changes - expected) / len(owner) - 1e-3 * step).ravel()])
+            chance, expected = judged()
+            gradient = np.concatenate([inputs.T @ ((label - chance) * balance) / len(owner) - 1e-4 * weights, ((changes - expected) / len(owner) - 1e-3 * step).ravel()])
             moments = [0.9 * moments[0] + 0.1 * gradient, 0.99 * moments[1] + 0.01 * gradient**2]
             move = 0.1 * (moments[0] / (1 - 0.9**k)) / (np.sqrt(moments[1] / (1 - 0.99**k)) + 1e-8)
             weights, step = weights + move[:-4], step + move[-4:].reshape(2, 2)
-        chance = np.zeros(len(owner))
-        chance[at[present]] = marginals((inputs @ weights)[at], present, step)[0][present]
+        chance, _ = judged()
         worst = np.full(len(documents), np.inf)
         np.minimum.at(worst, owner, chance)
         label = np.where(good[owner] == 1, 1.0, (chance > 0.5) & (chance > worst[owner]))
