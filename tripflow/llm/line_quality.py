@@ -134,7 +134,8 @@ def fit_field(documents: list[str], good: np.ndarray, rounds: int = 3, steps: in
             first.append(len(owner))
             owner.extend([i] * len(part))
             last.append(len(owner) - 1)
-    features, _ = line_features([line for lines in split for line in lines])
+    several = range(0, len(documents), 200)
+    features = np.vstack([line_features([line for lines in split[i : i + 200] for line in lines])[0] for i in several])
     owner, first, last = np.array(owner), np.array(first), np.array(last)
     inputs = with_neighbours(features, first, last)
     # Sequences of like length run together, a bounded number at once.
@@ -175,7 +176,7 @@ def fit_field(documents: list[str], good: np.ndarray, rounds: int = 3, steps: in
         np.minimum.at(worst, owner, chance)
         label = np.where(good[owner] == 1, 1.0, (chance > 0.5) & (chance > worst[owner]))
     field = LineModel(weights, step, 1.0, 0.0)
-    quality = field.qualities(documents)
+    quality = np.concatenate([field.qualities(documents[i : i + 200]) for i in several])
     design, calibration = np.column_stack([quality, np.ones(len(quality))]), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ calibration, -40, 40)))

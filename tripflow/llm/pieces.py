@@ -79,31 +79,32 @@ class Encoder:
         """Pieces of one word by backtracking over the longest matches."""
         starts: list[list[int]] = [[] for _ in word]
         for end, length in self.matches.iter(word):
-            starts[end - length + 1].append(length)
-        for at, lengths in enumerate(starts):
-            if 1 not in lengths:
-                lengths.append(1)  # an unknown character stands alone
-            lengths.sort()
+            starts[end - length + 1].append(length)  # shorter ones come first
         failed = bytearray(len(word) + 1)
+        fits = self.fits.get
         taken: list[str] = []
-        at = 0
-        untried = [list(starts[0])] if word else []
+        untried: list[list[int]] = []
+        at, before, entered = 0, "", True
         while at < len(word):
-            before = taken[-1] if taken else ""
-            choices = untried[-1]
+            if entered:
+                choices = starts[at]
+                if not choices or choices[0] != 1:
+                    choices.insert(0, 1)  # an unknown character stands alone
+                untried.append(choices)
+            entered = False
             while choices:
                 length = choices.pop()
                 piece = word[at : at + length]
-                if not failed[at + length] and self.compatible(before, piece):
+                if not failed[at + length] and (fits((before, piece)) or self.compatible(before, piece)):
                     taken.append(piece)
                     at += length
-                    if at < len(word):
-                        untried.append(list(starts[at]))
+                    before, entered = piece, True
                     break
-            else:
+            if not entered:
                 failed[at] = 1
                 untried.pop()
                 at -= len(taken.pop())
+                before, choices = taken[-1] if taken else "", untried[-1]
         return taken
 
     def word(self, word: str) -> bytes:
