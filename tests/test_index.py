@@ -126,3 +126,25 @@ def test_http_transport_builds_bulk_requests(monkeypatch):
     transport = index_sink.HttpTransport("http://search.example:9200/")
     assert send_bulk(['{"index":{}}\n{"a":1}\n'], transport, 1) == 1
     assert sent == {"url": "http://search.example:9200/_bulk", "body": b'{"index":{}}\n{"a":1}\n', "type": "application/x-ndjson"}
+
+
+def test_two_values_or_trailing_text_are_no_document(spark):
+    # Deliberately broken sources, made up for the test.
+    sources = ['{"borough":"A","diff":1}', '{"borough":"A","diff":1}{"x":2}', '{"borough":"A","diff":1} junk }', '{"borough":"A","diff":" 12 "}', '{"borough":"A","diff":"12"}']
+    actions = spark.createDataFrame([(i, "nyc-anomaly", None, s) for i, s in enumerate(sources)], "action_seq bigint, index_name string, doc_id string, source string")
+    from tripflow.operators.index import parse_sources
+
+    rows = parse_sources(actions).orderBy("action_seq").collect()
+    assert [r.valid for r in rows] == [True, False, False, True, True]
+    assert [r["diff"] for r in rows] == [1, None, None, None, 12]
+
+
+def test_bulk_replies_are_checked_item_by_item():
+    import pytest
+
+    from tripflow.sinks.index import BulkIndexError, check_bulk_reply
+
+    check_bulk_reply({"errors": False, "items": [{"index": {"status": 201}}]})
+    for reply in ({"errors": False, "items": [{"index": {"status": 429}}]}, {"error": "unavailable", "status": 503}):
+        with pytest.raises(BulkIndexError):
+            check_bulk_reply(reply)

@@ -43,6 +43,5 @@ def format_wire_time(ts: Column) -> Column:
 
 
 def integer_text(value: Column) -> Column:
-    """A JSON-read value as BIGINT when it is an optionally signed integer."""
-    trimmed = F.trim(value)
-    return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("bigint"))
+    """A JSON-read value as BIGINT when it is digits with at most a minus sign."""
+    return F.when(value.rlike(r"^-?[0-9]+\z"), value.try_cast("bigint"))

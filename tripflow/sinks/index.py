@@ -48,10 +48,14 @@ class BulkIndexError(RuntimeError):
 
 
 def check_bulk_reply(reply: dict) -> None:
-    """Raise when any item of a bulk reply failed."""
-    if not reply.get("errors"):
-        return
-    failed = [item for item in reply.get("items", []) for op in item.values() if op.get("error")]
+    """Raise when any item of a bulk reply failed, or when the reply has no items.
+
+    An item failed when it carries an error or a status outside 200-299; the
+    reply's own error flag is not relied on.
+    """
+    if "items" not in reply:
+        raise BulkIndexError(f"bulk request failed: {json.dumps(reply)[:500]}")
+    failed = [item for item in reply["items"] for op in item.values() if op.get("error") or not 200 <= op.get("status", 200) < 300]
     if failed:
         raise BulkIndexError(f"{len(failed)} bulk items failed, first: {json.dumps(failed[0])[:500]}")
 
