@@ -202,7 +202,7 @@ def pack(docs: DataFrame, vocabulary_path: str, end_id: int = 2, capacity: int =
     spark = docs.sparkSession
     folder = shared_folder(spark, "packing")
     # Written once: a piece's number within its length must never change.
-    _pieces(docs, vocabulary_path, end_id, capacity).write.option("compression", "zstd").parquet(folder)
+    _pieces(docs, vocabulary_path, end_id, capacity).write.parquet(folder)
     pieces = spark.read.parquet(folder)
 
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("pieces"))
