@@ -97,20 +97,21 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, share: float) -> Dat
 
 
 def shared_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(region, key, n): the shingles that place a set near others.
+    """(region, key, low): the shingles that place a set near others.
 
     Shingles run from the rarest to the most frequent.  Those found once
     come first and lead nowhere; a set with a full prefix of them has no
-    partner and drops out.
+    partner and drops out.  ``low`` is the smallest key of a region.
     """
-    rows = sets.where("n > 0").select("key", "n", F.size("shingles").alias("listed"), F.explode("shingles").alias("region"))
+    # ``spare`` of the listed shingles are more than a prefix needs.
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    rows = sets.where("n > 0").select("key", (F.size("shingles") - prefix).alias("spare"), F.explode("shingles").alias("region"))
     times = rows.groupBy("region").agg(F.count("*").alias("times")).where("times > 1")
     met = rows.join(times, "region").distinct()
     # A set has at most as many rows here as shingles.
-    ranked = met.groupBy("key", "n", "listed").agg(F.sort_array(F.collect_list(F.struct("times", "region"))).alias("met"))
-    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    room = F.greatest(prefix - (F.col("listed") - F.size("met")), F.lit(0)).cast("int")
-    near = ranked.select("key", "n", F.explode(F.slice("met", F.lit(1), room)).alias("met")).select("key", "n", "met.region")
+    ranked = met.groupBy("key", "spare").agg(F.sort_array(F.collect_list(F.struct("times", "region"))).alias("met"))
+    room = F.greatest(F.size("met") - F.col("spare"), F.lit(0)).cast("int")
+    near = ranked.select("key", F.explode(F.slice("met", F.lit(1), room)).alias("met")).select("key", "met.region")
     near = pinned(near)
     several = near.groupBy("region").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     return near.join(several.select("region", "low"), "region")

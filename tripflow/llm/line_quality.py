@@ -189,17 +189,30 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -
     """Fit on about ``documents`` labelled documents, chosen by hash.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows without either
-    are left out.  Without examples of both, every document scores 0.5 or
-    more and counts as good.
+    are left out.  One task fits the field, so the texts stay on executors and
+    only the model comes back.  Without examples of both, every document
+    scores 0.5 or more and counts as good.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     share = max(1, known.count() // documents)
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    rows = texts(docs).join(F.broadcast(known), "doc_id").select("text", "quality").orderBy("doc_id", "text").collect()
-    good = np.array([r.quality for r in rows])
-    if len(np.unique(good)) < 2:
+    sample = texts(docs).join(F.broadcast(known), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents_of, good = [], []
+        for batch in batches:
+            documents_of += batch.column("text").to_pylist()
+            good += batch.column("quality").to_pylist()
+        if len(set(good)) == 2:
+            model = fit_field(documents_of, np.array(good))
+            numbers = [*model.weights, *model.step.ravel(), model.slope, model.offset]
+            yield pa.RecordBatch.from_arrays([pa.array([numbers], pa.list_(pa.float64()))], names=["model"])
+
+    found = sample.mapInArrow(fitted, "model array<double>").first()
+    if found is None:
         return LineModel(np.zeros(3 * line_features([""])[0].shape[1]), np.zeros((2, 2)), 0.0, 0.0)
-    return fit_field([r.text for r in rows], good)
+    *weights, a, b, c, d, slope, offset = found.model
+    return LineModel(np.array(weights), np.array([[a, b], [c, d]]), slope, offset)
 
 
 def _scores(texts_of: pa.Array, model: LineModel) -> np.ndarray:
