@@ -93,14 +93,20 @@ def test_send_bulk_batches_and_checks_items():
     check_bulk_reply({"errors": False, "items": [{"index": {"status": 201}}]})
 
 
-def test_folder_index_overwrites_replayed_epochs(spark, scratch):
+def test_folder_index_keeps_the_last_write_of_each_document(spark, scratch):
     idx = FolderIndex(f"{scratch}/index")
-    first = spark.createDataFrame([("a", 1), ("b", 1)], "doc_id string, n bigint")
-    idx.write(first, "nyc-state", 0)
-    idx.write(spark.createDataFrame([("a", 5)], "doc_id string, n bigint"), "nyc-state", 1)
-    idx.write(spark.createDataFrame([("a", 2)], "doc_id string, n bigint"), "nyc-state", 1)
-    got = {r.doc_id: r.n for r in idx.current(spark, "nyc-state").collect()}
-    assert got == {"a": 2, "b": 1}
+
+    def write(rows, *where):
+        idx.write(spark.createDataFrame(rows, "doc_id string, n bigint"), "nyc-state", *where)
+        return {r.doc_id: r.n for r in idx.current(spark, "nyc-state").collect()}
+
+    write([("a", 1), ("b", 1)], 0, "first")
+    write([("a", 5)], 1, "first")
+    assert write([("a", 2)], 1, "first") == {"a": 2, "b": 1}
+    assert spark.read.parquet(idx.path("nyc-state")).count() == 3  # the replayed epoch replaced its rows
+    assert write([("c", 1)], 0, "second") == {"a": 2, "b": 1, "c": 1}
+    assert write([("a", 7)], 1_700_000_000_000) == {"a": 7, "b": 1, "c": 1}  # a backfill
+    assert write([("a", 9)], 2, "first") == {"a": 9, "b": 1, "c": 1}
 
 
 def test_http_transport_builds_bulk_requests(monkeypatch):

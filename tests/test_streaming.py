@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import write_segments, zone_lines
 from tripflow.params import DEFAULT
@@ -131,6 +132,33 @@ def test_feed_landing_survives_restart(spark, zones, scratch):
     assert sorted((r.reason, r.line) for r in quarantine.collect()) == [("arity", "bad line"), ("header", "event_type,x")]
 
 
+def test_fresh_checkpoint_keeps_what_has_landed(spark, zones, scratch):
+    for i in (0, 1):
+        write_segments(f"{scratch}/feed{i}", SEGMENTS[i : i + 1], first_offset=50 * i)
+        lines = read_feed_segments(spark, f"{scratch}/feed{i}")
+        jobs.start_feed_landing(lines, zones, f"{scratch}/events", f"{scratch}/quarantine", f"{scratch}/ckpt{i}").awaitTermination()
+    assert sorted(r.trip_id for r in spark.read.parquet(f"{scratch}/events").collect()) == [1, 2, 3]
+
+
+def test_batch_stopped_between_write_and_commit_is_not_repeated(spark, zones, scratch):
+    class StopsOnce(FolderIndex):
+        stopped = False
+
+        def write(self, docs, *where):
+            super().write(docs, *where)
+            if not self.stopped and not docs.isEmpty():
+                self.stopped = True
+                raise RuntimeError("stopped after the write")
+
+    index = StopsOnce(f"{scratch}/index")
+    start = lambda lines: jobs.start_borough_state(lines, zones, index, f"{scratch}/ckpt")
+    with pytest.raises(StreamingQueryException):
+        run(spark, zones, scratch, start, [8])
+    start(read_feed_segments(spark, f"{scratch}/feed")).awaitTermination()
+    stored = [r.doc_id for r in spark.read.parquet(index.path("nyc-state")).collect()]
+    assert len(stored) == len(set(stored)) == 3
+
+
 def test_console_tap_prints_batches(spark, zones, scratch):
     write_segments(f"{scratch}/feed", SEGMENTS[:1])
     lines = read_feed_segments(spark, f"{scratch}/feed")

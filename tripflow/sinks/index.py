@@ -1,11 +1,11 @@
 """Index writers: where state and anomaly documents are delivered.
 
-Two writers share one interface, ``write(docs, index_name, epoch)``:
+Two writers share one interface, ``write(docs, index_name, epoch, run)``:
 
 * ``FolderIndex`` keeps an index as Parquet under ``folder/<index>/``, one
-  sub-folder per write epoch (a streaming micro-batch id, or a batch run
-  number).  A replayed epoch overwrites its own sub-folder, so writes are
-  idempotent; the current view keeps the latest write of each doc_id.
+  sub-folder per run and epoch (a stream's id and micro-batch number; a batch
+  write is a run of its own).  A replayed epoch overwrites its own sub-folder
+  and no other run's; the current view keeps the latest write of each doc_id.
 * ``BulkIndex`` sends bulk requests to a search service through a
   transport callable, from the executors, and checks every item of every
   reply (a bulk reply can report success overall with failed items).
@@ -16,7 +16,9 @@ Both key documents by doc_id, so a re-sent document overwrites.
 from __future__ import annotations
 
 import json
+import time
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +34,15 @@ class FolderIndex:
     def path(self, index_name: str) -> str:
         return f"{self.folder}/{index_name}"
 
-    def write(self, docs: DataFrame, index_name: str, epoch: int) -> None:
-        docs.write.mode("overwrite").parquet(f"{self.path(index_name)}/epoch={int(epoch)}")
+    def write(self, docs: DataFrame, index_name: str, epoch: int = 0, run: str | None = None) -> None:
+        stamped = docs.withColumn("written_at", F.lit(time.time_ns()))
+        stamped.write.mode("overwrite").parquet(f"{self.path(index_name)}/run={run or uuid.uuid4()}/epoch={int(epoch)}")
 
     def current(self, spark: SparkSession, index_name: str) -> DataFrame:
-        """The documents the index holds: per doc_id, the latest epoch's."""
+        """The documents the index holds: per doc_id, the one written last."""
         stored = spark.read.parquet(self.path(index_name))
-        fields = [c for c in stored.columns if c not in ("doc_id", "epoch")]
-        latest = stored.groupBy("doc_id").agg(F.max_by(F.struct(*fields), F.col("epoch")).alias("d"))
+        fields = [c for c in stored.columns if c not in ("doc_id", "written_at", "run", "epoch")]
+        latest = stored.groupBy("doc_id").agg(F.max_by(F.struct(*fields), F.col("written_at")).alias("d"))
         return latest.select("doc_id", *[F.col(f"d.{c}").alias(c) for c in fields])
 
 
@@ -109,7 +112,7 @@ class BulkIndex:
         self.transport = transport
         self.docs_per_request = docs_per_request
 
-    def write(self, docs: DataFrame, index_name: str, epoch: int) -> None:
+    def write(self, docs: DataFrame, index_name: str, epoch: int = 0, run: str | None = None) -> None:
         transport, per_request = self.transport, self.docs_per_request
         bodies = bulk_bodies(docs, index_name).select("body")
 

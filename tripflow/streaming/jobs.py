@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -129,13 +130,25 @@ def _file_sink(frame: DataFrame, path: str, checkpoint: str, trigger: dict, part
         return writer.trigger(**trigger).start(path)
 
 
+def _start_batches(writer, deliver: Callable[[DataFrame, int, str], None], trigger: dict) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``deliver(batch, epoch, run)``.
+
+    ``run`` is the query id kept in the checkpoint: the same after a restart,
+    another with a fresh checkpoint, where epochs begin at 0 again.
+    """
+    run: Future[str] = Future()
+    query = writer.foreachBatch(lambda batch, epoch: deliver(batch, epoch, run.result())).trigger(**trigger).start()
+    run.set_result(str(query.id))
+    return query
+
+
 def _index_sink(frame: DataFrame, index, index_name: str, checkpoint: str, trigger: dict, partitions) -> StreamingQuery:
-    def deliver(batch: DataFrame, epoch: int) -> None:
-        index.write(batch, index_name, epoch)
+    def deliver(batch: DataFrame, epoch: int, run: str) -> None:
+        index.write(batch, index_name, epoch, run)
 
     writer = frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     with state_partitions(frame.sparkSession, partitions):
-        return writer.foreachBatch(deliver).trigger(**trigger).start()
+        return _start_batches(writer, deliver, trigger)
 
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -220,23 +233,24 @@ def start_feed_landing(
     """Land accepted events (partitioned by day) and quarantine rejects.
 
     One classification per micro-batch feeds both tables.  Each batch is
-    written under its epoch (``epoch=N``), overwriting on replay, so a
-    restart neither loses nor repeats records.  No watermark: nothing is
-    dropped as late.
+    written under its run and epoch, overwriting on replay, so a restart
+    neither loses nor repeats records.  A fresh checkpoint is a new run: it
+    keeps what earlier runs landed, and lands a feed it reads again once more.
+    No watermark: nothing is dropped as late.
     """
     classified = classify_feed(lines, zones, params)
 
-    def land(batch: DataFrame, epoch: int) -> None:
+    def land(batch: DataFrame, epoch: int, run: str) -> None:
         batch.persist()
         try:
-            landed_events(batch).write.mode("overwrite").partitionBy("day").parquet(f"{events_path}/epoch={epoch}")
+            landed_events(batch).write.mode("overwrite").partitionBy("day").parquet(f"{events_path}/run={run}/epoch={epoch}")
             rejects = batch.where(F.col("reason").isNotNull()).select("record_offset", "reason", "line")
-            rejects.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
+            rejects.write.mode("overwrite").parquet(f"{quarantine_path}/run={run}/epoch={epoch}")
         finally:
             batch.unpersist()
         if on_batch:
             on_batch(epoch)
 
-    writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
-    return writer.trigger(**trigger).start()
+    writer = classified.writeStream.option("checkpointLocation", checkpoint)
+    return _start_batches(writer, land, trigger)
 
