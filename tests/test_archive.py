@@ -30,7 +30,7 @@ def test_header_skip_per_file(spark, scratch):
 
 
 def test_replay_order_is_by_name(spark, scratch):
-    write_files(f"{scratch}/b", {"part-1": ["a1", "a2"], "part-10": ["b1"], "part-2": ["c1", "\r"]})
+    write_files(f"{scratch}/b", {"part-1": ["a1\r", "a2"], "part-10": ["b1"], "part-2": ["c1", "\r"]})
     records = keyed_records(read_archive_folder(spark, f"{scratch}/b")).orderBy("seq").collect()
-    assert [r.value for r in records] == ["a1", "a2", "b1", "c1", "\r"]
+    assert [r.value for r in records] == ["a1", "a2", "b1", "c1", ""]
     assert [r.seq for r in records] == [1, 2, 3, 4, 5]

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import record_key
 from tripflow.operators.ordered import global_sequence
 
+LINE_END = r"\r\n|\r|\n"
+
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file directly in ``folder``: file_path, line_no, line.
 
     Each file is read whole (``wholetext``), which suits an archive of many
-    modest files; a final newline does not create an extra empty line, and
-    carriage returns stay in the line text.
+    modest files.  Lines end with a newline, a carriage return or both; a
+    final one does not create an extra empty line.
     """
     files = spark.read.text(folder, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select("file_path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    body = F.regexp_replace("value", rf"({LINE_END})\z", "")
+    lines = files.select("file_path", F.posexplode(F.split(body, LINE_END, -1)).alias("pos", "line"))
     return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
