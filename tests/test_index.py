@@ -54,8 +54,7 @@ def test_parse_sources(actions):
 
 
 def test_replay_dedup_counts_copies(actions):
-    parsed = index.parse_sources(actions)
-    dedup = {(r.index_name, r.content_id): r for r in index.replay_dedup(index.current_documents(actions), parsed).collect()}
+    dedup = {(r.index_name, r.content_id): r for r in index.replay_dedup(index.current_documents(actions)).collect()}
     state = dedup[("nyc-state", "state|North|2018-11-01T01:00:00.000Z")]
     assert state.copies == 3 and state.action_seq == 4
     assert dedup[("nyc-anomaly", "anomaly|North|2018-11-01T00:00:00.000Z|2018-11-01T04:00:00.000Z")].copies == 1

@@ -4,10 +4,11 @@ partial aggregation and no Python evaluation in the core jobs."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
-from tripflow.plans import feed, trips
+from tripflow.plans import archive, feed, index, trips
 
 
 @pytest.fixture(scope="module")
@@ -59,10 +60,15 @@ def test_feed_fields_are_parsed_once(spark, folder, capsys):
     assert physical.count("gettimestamp(") == 1
 
 
-def test_archive_sequence_reads_blocks_in_place(spark, folder, capsys):
-    from tripflow.plans import archive
-
+def test_archive_sequence_moves_only_block_totals(spark, folder, capsys):
     text = plan_text(archive.archive_order(spark, folder), capsys)
-    physical = text.split("== Physical Plan ==")[-1]
-    assert "Bucketed: true" in physical
-    assert "hashpartitioning" not in physical
+    assert text.count("hashpartitioning(") == 1
+
+
+@pytest.mark.parametrize("job", [
+    trips.borough_day_summary, trips.outflow_baseline_anomalies, trips.bulk_payloads, trips.hourly_outflow_forecast,
+    trips.forecast_accuracy, index.state_index_upsert, index.anomaly_index_upsert, feed.late_repair_documents,
+], ids=lambda job: job.__name__)
+def test_the_big_table_is_scanned_at_most_once(spark, folder, capsys, job):
+    text = plan_text(job(spark, folder), capsys)
+    assert len(re.findall(r"Location: .*trip_(?:events|lines)\.parquet", text)) <= 1

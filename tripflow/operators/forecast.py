@@ -55,6 +55,23 @@ def baseline_anomalies(
     return scored.where(exceeds).select("borough", "hour_start", "net", "mean", "std", z.alias("z"))
 
 
+def hour_profile(hourly: DataFrame, first: dt.date = dt.date(2018, 11, 1), last: dt.date = dt.date(2018, 11, 30)) -> DataFrame:
+    """Typical arriving and departing people per borough, weekday and hour.
+
+    Learned from the hourly rows of the UTC days ``first`` to ``last``; hours
+    without events have no row and do not count as zeros.  ``weekday`` runs
+    from 1 (Monday) to 7, ``std_net`` is the population standard deviation of
+    departing minus arriving people.
+    """
+    training = hourly.where(F.col("day").between(F.lit(first), F.lit(last)))
+    return training.groupBy("borough", (F.weekday("day") + 1).alias("weekday"), "hour").agg(
+        F.count(F.lit(1)).alias("training_hours"),
+        F.avg("arriving_people_count").alias("mean_arriving"),
+        F.avg("departing_people_count").alias("mean_departing"),
+        F.stddev_pop(_net()).alias("std_net"),
+    )
+
+
 def hourly_forecast(hourly: DataFrame, history_days: int = 7) -> DataFrame:
     """Next-day forecast of departing and arriving people per borough and hour.
 

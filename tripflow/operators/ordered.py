@@ -1,60 +1,46 @@
 """Scans over one global order, computed without a single-partition window.
 
 A window with no partition key would move every row to one task.  Instead
-the rows are range-partitioned on the order (Spark samples the keys, so
-blocks come out balanced even when one file or one instant holds a large
-share of the rows), and each range partition becomes one block.  The
-blocks are written once, bucketed by block, to the checkpoint folder: that
-pins every row's block (a recomputed task after an executor loss cannot
-move rows between blocks) and lets the per-block aggregate and the
-in-block window read the blocks in place, with no further shuffle.
-Per-block totals are reduced to a table of one row per block, and a
-running scan inside each block is offset by the scan over the preceding
-blocks.
+the rows are range-partitioned on the order into blocks of bounded size
+(Spark samples the keys, so blocks come out balanced even when one file or
+one instant holds a large share of the rows), sorted, and given their
+position inside their block.  The blocks are kept in the checkpoint folder,
+so a task recomputed after an executor loss cannot move rows between blocks.
+Totals of one row per block carry a scan from each block to the next.
+
+Range partitioning reads its input twice, once for the sample: pass rows
+that are cheap to read again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.session import checkpoint_root
+from tripflow.session import pinned
 
-_BLOCK = "_block"
+BLOCK_ROWS = 1_000_000
+_BLOCK, _POSITION = "_block", "_position"
+_BEFORE = Window.unboundedPreceding, -1
 
 
 def _blocks(df: DataFrame, order_cols, blocks: int | None) -> DataFrame:
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(blocks, *order_cols).withColumn(_BLOCK, F.spark_partition_id())
-    # Each range partition holds exactly one block, so every task writes a
-    # single bucket file and the write adds no shuffle.
-    name = f"tripflow_blocks_{uuid.uuid4().hex}"
-    writer = ranged.write.bucketBy(blocks, _BLOCK).option("path", f"{root}/{name}")
-    writer.saveAsTable(name)
-    table = spark.table(name)
-    # The DataFrame keeps the resolved, bucketed relation; the catalog entry
-    # is only needed to read it back (dropping it keeps the files).
-    spark.sql(f"DROP TABLE {name}")
-    return table
+    """Rows with the number of their block and their position in it, from 0."""
+    blocks = blocks or max(1, -(-df.count() // BLOCK_ROWS))
+    ranged = df.repartitionByRange(blocks, *order_cols).sortWithinPartitions(*order_cols)
+    # The id holds the partition above bit 33 and the row's position below.
+    placed = pinned(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    return placed.select(*df.columns, F.shiftright("_id", 33).alias(_BLOCK), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias(_POSITION))
 
 
 def global_sequence(df: DataFrame, order_cols, seq_col: str = "seq", blocks: int | None = None) -> DataFrame:
     """Number rows 1..n along ``order_cols`` (which must be a total order)."""
     ranged = _blocks(df, order_cols, blocks)
     sizes = ranged.groupBy(_BLOCK).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     # One row per block: bounded by the block count, safe to broadcast.
-    bases = sizes.select(_BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy(_BLOCK).orderBy(*order_cols)
-    numbered = ranged.join(F.broadcast(bases), _BLOCK).withColumn(
-        seq_col, (F.col("_base") + F.row_number().over(inside)).cast("bigint")
-    )
-    return numbered.drop(_BLOCK, "_base")
+    bases = sizes.select(_BLOCK, F.coalesce(F.sum("_n").over(Window.orderBy(_BLOCK).rowsBetween(*_BEFORE)), F.lit(0)).alias("_base"))
+    numbered = ranged.join(F.broadcast(bases), _BLOCK)
+    return numbered.select(*df.columns, (F.col("_base") + F.col(_POSITION) + 1).alias(seq_col))
 
 
 def max_before(
@@ -64,10 +50,7 @@ def max_before(
     in the order (null for the first row)."""
     ranged = _blocks(df, order_cols, blocks)
     tops = ranged.groupBy(_BLOCK).agg(F.max(value_col).alias("_top"))
-    before = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carries = tops.select(_BLOCK, F.max("_top").over(before).alias("_carry"))
-    inside = Window.partitionBy(_BLOCK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.join(F.broadcast(carries), _BLOCK).withColumn(
-        out_col, F.greatest(F.max(value_col).over(inside), F.col("_carry"))
-    )
-    return scanned.drop(_BLOCK, "_carry")
+    carries = tops.select(_BLOCK, F.max("_top").over(Window.orderBy(_BLOCK).rowsBetween(*_BEFORE)).alias("_carry"))
+    inside = Window.partitionBy(_BLOCK).orderBy(_POSITION).rowsBetween(*_BEFORE)
+    scanned = ranged.join(F.broadcast(carries), _BLOCK)
+    return scanned.select(*df.columns, F.greatest(F.max(value_col).over(inside), F.col("_carry")).alias(out_col))

@@ -48,25 +48,24 @@ def distinct_trips(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def watermark_lateness(events: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
-    """Per borough and UTC hour: events, those late against a watermark, and
-    the greatest amount by which a late event's watermark passed its hour.
+def marked_late(events: DataFrame, params: FlowParams = DEFAULT, order=("published_at", "record_offset")) -> DataFrame:
+    """Events with ``hour_start``, ``late`` and ``over_ms``, how far the watermark passed their hour.
 
     An event's watermark is the greatest event time among events strictly
-    earlier in publish order (published_at, record_offset), minus the
-    watermark delay; an event is late when its hour ends at or before it.
+    earlier in publish order, minus the watermark delay; an event is late
+    when its hour ends at or before it.
     """
-    ordered = max_before(
-        events.select("record_offset", "published_at", "ts", "borough"),
-        ["published_at", "record_offset"],
-        "ts",
-        "seen_max",
-    )
     hour_start = F.date_trunc("hour", F.col("ts"))
-    hour_end_ms = F.unix_millis(hour_start) + 3_600_000
-    wm_ms = F.unix_millis("seen_max") - params.watermark_delay_ms
-    late = F.coalesce(wm_ms >= hour_end_ms, F.lit(False))
-    marked = ordered.select("borough", hour_start.alias("hour_start"), late.alias("late"), (wm_ms - hour_end_ms).alias("over_ms"))
+    over_ms = F.unix_millis("seen_max") - params.watermark_delay_ms - F.unix_millis(hour_start) - 3_600_000
+    ordered = max_before(events, list(order), "ts", "seen_max")
+    marked = ordered.withColumn("hour_start", hour_start).withColumn("over_ms", over_ms).drop("seen_max")
+    return marked.withColumn("late", F.coalesce(F.col("over_ms") >= 0, F.lit(False)))
+
+
+def watermark_lateness(events: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+    """Per borough and UTC hour: events, those late against a watermark, and
+    the greatest amount by which a late event's watermark passed its hour."""
+    marked = marked_late(events.select("record_offset", "published_at", "ts", "borough"), params)
     return marked.groupBy("borough", "hour_start").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if("late").alias("late_events"),
@@ -74,6 +73,22 @@ def watermark_lateness(events: DataFrame, params: FlowParams = DEFAULT) -> DataF
     )
 
 
+def late_alert_repair(true: DataFrame, published: DataFrame, threshold: int) -> DataFrame:
+    """Alerting windows that late events changed, with the action that mends each.
+
+    ``true`` has the sliding windows over all events, ``published`` those over
+    the events a watermark let through; a window absent there counts as 0.
+    ``action`` is index for an alert to send again and delete for a false one.
+    """
+    people = ("arriving_people_count", "departing_people_count")
+    seen = published.select("borough", "start", *[F.col(p).alias(f"seen_{p}") for p in people])
+    both = true.join(seen, ["borough", "start"], "left").fillna(0, [f"seen_{p}" for p in people])
+    changed = (F.col(people[0]) != F.col(f"seen_{people[0]}")) | (F.col(people[1]) != F.col(f"seen_{people[1]}"))
+    seen_diff = F.col(f"seen_{people[1]}") - F.col(f"seen_{people[0]}")
+    kept = both.where(changed & ((F.col("diff") > threshold) | (seen_diff > threshold)))
+    return kept.select(*true.columns, F.when(F.col("diff") > threshold, "index").otherwise("delete").alias("action"))
+
+
 def late_repair(state_docs: DataFrame, lateness: DataFrame) -> DataFrame:
     """State documents from the earliest affected hour of each borough-day on.
 

@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sliding_imbalance(hourly: DataFrame, window_hours: int, time_col: str = "hour_start") -> DataFrame:
-    """Arriving and departing people per borough and sliding window.
+def sliding_imbalance(hourly: DataFrame, window_hours: int, time_col: str = "hour_start", keys=("borough",)) -> DataFrame:
+    """Arriving and departing people per ``keys`` and sliding window.
 
     ``time_col`` is ``hour_start`` for batch hourly rows, or the ``window``
     struct of streaming hourly rows (chained windows keep the watermark).
     """
     w = F.window(time_col, f"{window_hours} hours", "1 hour")
-    grouped = hourly.groupBy("borough", w.alias("w")).agg(
+    grouped = hourly.groupBy(*keys, w.alias("w")).agg(
         F.sum("arriving_people_count").cast("bigint").alias("arriving_people_count"),
         F.sum("departing_people_count").cast("bigint").alias("departing_people_count"),
     )
     return grouped.select(
-        "borough",
+        *keys,
         F.col("w.start").alias("start"),
         F.col("w.end").alias("stop"),
         "arriving_people_count",
@@ -38,6 +38,20 @@ def outflow_anomalies(windows: DataFrame, threshold: int) -> DataFrame:
     return windows.where(F.col("diff") > threshold)
 
 
+def leading_zones(alerts: DataFrame, zone_windows: DataFrame, places: int = 3) -> DataFrame:
+    """The ``places`` zones of each alert's borough with the greatest net outflow.
+
+    ``zone_windows`` has the same windows per borough and ``location_key``.
+    Only zones with more departing than arriving people count; ties go to the
+    location key that comes first.
+    """
+    zones = zone_windows.where("diff > 0").select("borough", "start", "location_key", F.col("diff").alias("net_people"))
+    driving = alerts.select("borough", "start", "stop", "diff").join(zones, ["borough", "start"])
+    order = Window.partitionBy("borough", "start").orderBy(F.desc("net_people"), "location_key")
+    placed = driving.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    return placed.select("borough", "start", "stop", "place", "location_key", "net_people", "diff")
+
+
 def anomaly_episodes(anomalies: DataFrame) -> DataFrame:
     """Merge each borough's alerting windows whose starts follow hour by hour.
 

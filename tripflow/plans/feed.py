@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import cleanse, flows, quality, windows
 from tripflow.params import DEFAULT, FlowParams
 from tripflow.plans.trips import zones
+from tripflow.session import pinned
 from tripflow.sinks import documents
 from tripflow.sources.feed import decode_feed
 from tripflow.sources.tables import read_table
@@ -120,11 +121,16 @@ def arrival_delay_quantiles(spark: SparkSession, folder: str, params: FlowParams
     return windows.value_quantiles(delays, "borough", "delay_ms", count_name="events", value_name="delay_at_q")
 
 
+def kept_events(events: DataFrame, *extra: str) -> DataFrame:
+    """The columns that flows and lateness need, parsed once for jobs that read them several times."""
+    return pinned(events.select("published_at", "record_offset", "ts", "borough", "start_stop", "passenger_count", *extra))
+
+
 def watermark_lateness(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
-    return quality.watermark_lateness(accepted_events(spark, folder, params), params)
+    return quality.watermark_lateness(kept_events(accepted_events(spark, folder, params)), params)
 
 
 def late_repair_documents(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
-    events = accepted_events(spark, folder, params)
+    events = kept_events(accepted_events(spark, folder, params))
     return quality.late_repair(borough_state_from_events(events), quality.watermark_lateness(events, params))
 

@@ -101,3 +101,24 @@ existing AS (
 SELECT *, 'feed' AS origin FROM fresh
 UNION ALL
 SELECT *, 'index' AS origin FROM existing WHERE doc_id NOT IN (SELECT doc_id FROM fresh)"""
+
+STATE_INDEX_AUDIT_SQL = _with(CURRENT_CTE, PARSED_CTE, DEDUP_CTE, ZONES_CTE, classified_cte(), hourly_cte(), RUNNING_CTE) + f""",
+fresh AS ({STATE_DOC_SELECT} FROM running),
+held AS (
+  SELECT d.content_id AS doc_id, d.copies, p.*  EXCLUDE (doc_id)
+  FROM dedup d JOIN parsed p ON d.action_seq = p.action_seq WHERE d.index_name = 'nyc-state'
+),
+judged AS (
+  SELECT coalesce(f.doc_id, h.doc_id) AS doc_id,
+         CASE WHEN h.doc_id IS NULL THEN 'missing' WHEN f.doc_id IS NULL THEN 'surplus'
+              WHEN (h.arrivals_count, h.departures_count, h.arriving_people_count, h.departing_people_count)
+                   IS DISTINCT FROM (f.arrivals_count, f.departures_count, f.arriving_people_count, f.departing_people_count)
+              THEN 'different'
+              WHEN h.copies > 1 THEN 'duplicated' END AS finding,
+         coalesce(h.copies, 0) AS copies,
+         h.arrivals_count - f.arrivals_count AS arrivals_gap, h.departures_count - f.departures_count AS departures_gap,
+         h.arriving_people_count - f.arriving_people_count AS arriving_people_gap,
+         h.departing_people_count - f.departing_people_count AS departing_people_gap
+  FROM fresh f FULL JOIN held h ON f.doc_id = h.doc_id
+)
+SELECT * FROM judged WHERE finding IS NOT NULL"""

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import cleanse, flows, forecast, quality, windows
+from tripflow.operators import cleanse, flows, forecast, quality, trip_ends, windows
 from tripflow.params import DEFAULT, FlowParams
+from tripflow.session import pinned
 from tripflow.sinks import documents
 from tripflow.sources import zones as zone_source
 from tripflow.sources.tables import read_table
@@ -49,6 +50,14 @@ def hourly_flows(spark: SparkSession, folder: str, params: FlowParams = DEFAULT)
     return flows.hourly_flows(valid_events(spark, folder, params))
 
 
+def kept_hourly_flows(spark: SparkSession, folder: str, params: FlowParams) -> DataFrame:
+    """Hourly flows computed once, for jobs that read them several times.
+
+    One row per borough and hour, so the kept table is small at any input size.
+    """
+    return pinned(hourly_flows(spark, folder, params))
+
+
 def hourly_flows_nonzero(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
     return flows.hourly_flows(valid_events(spark, folder, params), nonzero_arrivals=True)
 
@@ -91,18 +100,28 @@ def approx_distinct_trips(spark: SparkSession, folder: str, params: FlowParams =
 
 
 def borough_day_summary(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
-    hourly = hourly_flows(spark, folder, params)
+    hourly = kept_hourly_flows(spark, folder, params)
     return windows.borough_day_summary(
         flows.daily_totals(hourly), windows.sliding_imbalance(hourly, params.window_hours), params.threshold
     )
 
 
 def outflow_baseline_anomalies(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
-    return forecast.baseline_anomalies(hourly_flows(spark, folder, params))
+    return forecast.baseline_anomalies(kept_hourly_flows(spark, folder, params))
+
+
+def borough_hour_profile(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Typical flows per borough, weekday and hour, the baseline of alerts and forecasts."""
+    return forecast.hour_profile(hourly_flows(spark, folder, params))
+
+
+def borough_trip_flows(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Daily trips, people and travel time from each borough to each other."""
+    return trip_ends.borough_pairs(trip_ends.paired_trips(valid_events(spark, folder, params)))
 
 
 def hourly_outflow_forecast(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
-    return forecast.hourly_forecast(hourly_flows(spark, folder, params))
+    return forecast.hourly_forecast(kept_hourly_flows(spark, folder, params))
 
 
 def forecast_accuracy(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
@@ -118,7 +137,7 @@ def anomaly_documents(spark: SparkSession, folder: str, params: FlowParams = DEF
 
 
 def bulk_payloads(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
-    hourly = hourly_flows(spark, folder, params)
+    hourly = kept_hourly_flows(spark, folder, params)
     state = documents.state_documents(flows.running_totals(hourly))
     alerts = windows.outflow_anomalies(windows.sliding_imbalance(hourly, params.window_hours), params.threshold)
     return documents.bulk_payloads(state, documents.anomaly_documents(alerts))

@@ -223,3 +223,20 @@ docs AS (
 SELECT index_name, doc_id,
        '{{"index":{{"_index":"' || index_name || '","_id":' || to_json(doc_id) || '}}}}' || chr(10) || document || chr(10) AS body
 FROM docs"""
+
+BOROUGH_HOUR_PROFILE_SQL = _with(ZONES_CTE, VALID_EVENTS_CTE, hourly_cte()) + """
+SELECT borough, CAST(isodow(day) AS INTEGER) AS weekday, hour, CAST(count(*) AS BIGINT) AS training_hours,
+       avg(arriving_people_count) AS mean_arriving, avg(departing_people_count) AS mean_departing,
+       stddev_pop(departing_people_count - arriving_people_count) AS std_net
+FROM hourly WHERE day BETWEEN DATE '2018-11-01' AND DATE '2018-11-30'
+GROUP BY borough, isodow(day), hour"""
+
+BOROUGH_TRIP_FLOWS_SQL = _with(ZONES_CTE, VALID_EVENTS_CTE) + """,
+ends AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id, start_stop ORDER BY ts, location_id, passenger_count) AS n
+  FROM valid WHERE start_stop IN (0, 1)
+)
+SELECT CAST(d.uts AS DATE) AS day, d.borough AS from_borough, a.borough AS to_borough, CAST(count(*) AS BIGINT) AS trips,
+       CAST(sum(d.passenger_count) AS BIGINT) AS people, avg(epoch_us(a.uts) - epoch_us(d.uts)) / 60000000 AS mean_minutes
+FROM ends d JOIN ends a ON d.trip_id = a.trip_id AND d.start_stop = 0 AND a.start_stop = 1 AND d.n = 1 AND a.n = 1
+WHERE a.ts >= d.ts GROUP BY ALL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -37,3 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = context.getCheckpointDir()
     return root.rstrip("/")
 
+
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    Spark deletes the copy once nothing refers to it when the session sets
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -30,8 +30,8 @@ def state_documents(running: DataFrame, with_document: bool = True) -> DataFrame
     return running.select(*cols)
 
 
-def anomaly_documents(anomalies: DataFrame, with_document: bool = True) -> DataFrame:
-    """One anomaly document per alerting window."""
+def anomaly_documents(anomalies: DataFrame, with_document: bool = True, extra=()) -> DataFrame:
+    """One anomaly document per alerting window, with any ``extra`` columns."""
     s = format_wire_time(F.col("start"))
     e = format_wire_time(F.col("stop"))
     people = ("arriving_people_count", "departing_people_count", "diff")
@@ -41,6 +41,7 @@ def anomaly_documents(anomalies: DataFrame, with_document: bool = True) -> DataF
         "start",
         "stop",
         *people,
+        *extra,
     ]
     if with_document:
         doc = F.to_json(F.struct(s.alias("start"), e.alias("stop"), F.col("borough"), *[F.col(p) for p in people]))
