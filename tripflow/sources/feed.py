@@ -31,19 +31,19 @@ def decode_feed(records: DataFrame) -> DataFrame:
     return records.where(F.col("line").isNotNull()).select("record_offset", "published_at", "line")
 
 
-def read_feed_segments(spark: SparkSession, folder: str, segments_per_trigger: int = 1) -> DataFrame:
+def read_feed_segments(spark: SparkSession, folder: str, segments_per_trigger: int | None = 1) -> DataFrame:
     """The feed as a stream over a folder of Parquet segments.
 
     Segments are taken oldest first (by modification time), a fixed number
     per micro-batch, so micro-batches follow publish order when segments
-    were written in that order.
+    were written in that order.  With None a micro-batch takes all new
+    segments, which suits a job that runs after each append.
     """
     use_utc(spark)
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", segments_per_trigger)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if segments_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", segments_per_trigger)
+    return reader.parquet(folder)
 
 
 def read_kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
