@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -112,6 +113,28 @@ def test_packing_is_gapless_and_whole(docs):
     assert max(ends.values()) <= 1024 and sum(r.piece == 0 for r in rows) == len(TEXTS)
 
 
+@pytest.mark.parametrize("lengths, fewest", [
+    ({n: 100 for n in range(200, 211)}, 223),
+    ({n: 200 for n in range(335, 351)}, 1145),
+    ({n: 50 for n in range(300, 346)}, 767),
+    ({n: 1000 for n in range(90, 111)}, 2051),
+])
+def test_plans_of_nearly_equal_lengths_are_the_shortest(lengths, fewest):
+    plan = packing.plan_sequences(lengths)
+    placed = Counter()
+    for sizes, times in plan:
+        assert sum(sizes) <= 1024
+        placed.update({size: count * times for size, count in Counter(sizes).items()})
+    assert placed == lengths and sum(times for _, times in plan) == fewest
+
+
+def test_fillings_have_any_number_of_pieces():
+    counts = np.zeros(1025, np.int64)
+    counts[[200, 203, 205]] = 2, 3, 2
+    assert [sorted(f) for f in packing.fillings(counts, 816, 1)] == [[203, 203, 205, 205]]
+    assert packing.fillings(counts, 199, 3) == [[]]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_dedup.exact_groups(none).count() == 0

@@ -6,12 +6,18 @@ pieces pack depends only on how many there are of each length: a table with
 one row per token count, whatever the corpus.
 
 Bin completion works on that table.  It takes the largest piece left, lists
-fillings for the room beside it that no other filling dominates (one piece
-before two, two before three, larger before smaller), and uses the best for as
-many sequences as the counts allow.  The first packing to beat is that of best
-fit, and branches whose waste already rules out beating the best so far are
-cut.  Every sequence of the plan then
-draws its pieces by their number within their length.
+fillings of any number of pieces for the room beside it that no other filling
+dominates, fullest first, and uses the best for as many sequences as the counts
+allow.  The first packing to beat is that of best fit, and branches whose waste
+already rules out beating the best so far are cut.
+
+Lengths close to each other may not add up to full sequences, and then the
+largest piece is a poor guide.  If bin completion stays above the lower bound on
+a table of few lengths, the whole sequences of the best plan in fractions are
+taken first, and bin completion packs what they leave.
+
+Every sequence of the plan then draws its pieces by their number within their
+length.
 """
 
 from __future__ import annotations
@@ -35,7 +41,8 @@ SEQUENCE = 1024
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BRANCHES = 3
 STEPS = 2_500  # fillings the search may try
-NEAR_FULL = 16  # tokens of waste up to which fillings of several pieces are sought
+PIVOTS = 3_000  # sequences the plan in fractions may try
+FEW_LENGTHS = 256  # up to which a plan in fractions is sought; its time grows with their cube
 BROADCAST_ROWS = 2_000_000
 PIECES = "doc_id bigint, piece int, start bigint, length int, ids binary, task int, number bigint"
 
@@ -54,43 +61,56 @@ def tokenizer(vocabulary: str) -> tiktoken.Encoding:
 
 
 def fillings(counts: np.ndarray, room: int, most: int) -> list[list[int]]:
-    """Up to ``most`` undominated fillings of ``room``, least waste first."""
-    if room <= 0:
-        return [[]]
+    """Up to ``most`` undominated fillings of ``room``, of any number of pieces, least waste first.
+
+    One filling dominates another if it has a larger piece in place of one, or
+    a piece more.
+    """
     fits = np.flatnonzero(counts[: room + 1])
     if not len(fits):
         return [[]]
+    if fits[-1] == room:
+        return [[room]]
+    larger = fits[2 * fits >= room][::-1]
+    paired = larger[(counts[room - larger] > 0) & ((2 * larger != room) | (counts[larger] > 1))]
+    if len(paired) >= most:
+        return [[int(a), int(room - a)] for a in paired[:most]]
+
+    # Subset sums: the fewest pieces for every sum, and which parcels of equal pieces lower them.
+    parcels = []
+    for size in fits.tolist():
+        left, times = min(int(counts[size]), room // size), 1
+        while left:
+            times = min(times, left)
+            parcels.append((size, times))
+            left -= times
+            times *= 2
+    fewest = np.full(room + 1, room + 1)
+    fewest[0] = 0
+    lowers = np.zeros((len(parcels), room + 1), bool)
+    for lower, (size, times) in zip(lowers, parcels):
+        with_parcel = fewest[: room + 1 - size * times] + times
+        np.less(with_parcel, fewest[size * times :], out=lower[size * times :])
+        np.minimum(with_parcel, fewest[size * times :], out=fewest[size * times :])
+
     found: list[list[int]] = []
-    for total in range(room, max(0, room - NEAR_FULL), -1):
-        if counts[total]:
-            found.append([total])
-        larger = fits[(2 * fits >= total) & (fits < total)][::-1]
-        smaller = total - larger
-        paired = larger[(counts[smaller] > 0) & ((larger != smaller) | (counts[larger] > 1))]
-        found.extend([int(a), int(total - a)] for a in paired[:most])
-        if len(found) >= most:
-            return found[:most]
-        if found:
+    for total in np.flatnonzero(fewest <= room)[:0:-1].tolist():
+        waste = room - total
+        filling: list[int] = []
+        last = len(parcels)
+        while total:
+            last = int(np.flatnonzero(lowers[:last, total])[-1])
+            size, times = parcels[last]
+            filling += [size] * times
+            total -= size * times
+        used = Counter(filling)
+        spare = lambda low, high: any(counts[size] > used[size] for size in fits[np.searchsorted(fits, low) : np.searchsorted(fits, high, "right")].tolist())
+        if waste and (spare(1, waste) or any(spare(size + 1, size + waste) for size in used)):
             continue
-        for a in fits[::-1][:8]:
-            rest = total - int(a)
-            if rest > 0:
-                counts[a] -= 1
-                b = fits[(2 * fits >= rest) & (fits < rest)][::-1]
-                b = b[(counts[b] > 0) & (counts[rest - b] > 0) & ((2 * b != rest) | (counts[b] > 1))]
-                counts[a] += 1
-                if len(b):
-                    found.append([int(a), int(b[0]), rest - int(b[0])])
-                    break
-    if found:
-        return found[:most]
-    # Only small pieces are left: the largest that fits, then the same again.
-    best = int(fits[-1])
-    times = min(int(counts[best]), max(1, room // best))
-    counts[best] -= times
-    rest = fillings(counts, room - times * best, 1)[0]
-    counts[best] += times
-    return [[best] * times + rest]
+        found.append(filling)
+        if len(found) == most:
+            break
+    return found
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
@@ -119,16 +139,12 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
     return [group for groups in by_room for group in groups]
 
 
-def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE) -> list[tuple[list[int], int]]:
-    """(lengths in one sequence, number of such sequences), few sequences in all."""
-    start = np.zeros(capacity + 1, np.int64)
-    for length, count in lengths.items():
-        start[length] = count
+def complete_bins(start: np.ndarray, capacity: int, bound: int) -> list[tuple[list[int], int]]:
+    """Bin completion: (lengths in one sequence, number of such sequences)."""
     total = int((start * np.arange(capacity + 1)).sum())
-    bound = max(-(-total // capacity), int(start[capacity // 2 + 1 :].sum()))
     incumbent = best_fit(start, capacity)
     fewest, best = sum(times for _, times in incumbent), None
-    if fewest == bound:
+    if fewest <= bound:
         return incumbent
     open_branches = [(start, [], 0, 0)]  # counts left, plan as a chain, sequences, waste
     steps = 0
@@ -155,9 +171,8 @@ def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE) -> list[tu
         else:
             if used < fewest:
                 fewest, best = used, chain
-        if fewest == bound or steps > STEPS:
+        if fewest <= bound or steps > STEPS:
             break
-        del open_branches[:-1000]
     if best is None:
         return incumbent
     plan = []
@@ -167,6 +182,74 @@ def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE) -> list[tu
     return plan[::-1]
 
 
+def relaxed_plan(counts: np.ndarray, capacity: int) -> tuple[list[tuple[list[int], float]], int]:
+    """The best plan in fractions of sequences, and the least number of whole ones.
+
+    Each pivot of the simplex method prices the lengths and brings in the
+    sequence worth most.  After PIVOTS of them the plan still holds every piece, but
+    the bound is the one that its prices prove.
+    """
+    sizes = np.flatnonzero(counts)
+    fitting = np.searchsorted(sizes, np.arange(capacity + 1), "right")
+    alike = capacity // sizes
+    columns = np.diag(alike)  # one column per sequence in the plan
+    inverse = np.diag(1 / alike)
+    amounts = counts[sizes] / alike
+    bound = 0.0
+    for _ in range(PIVOTS):
+        prices = inverse.sum(axis=0)
+        worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+        for room in range(int(sizes[0]), capacity + 1):
+            values = worth[room - sizes[: fitting[room]]] + prices[: fitting[room]]
+            at = int(values.argmax())
+            worth[room], last[room] = (values[at], at) if values[at] > worth[room - 1] else (worth[room - 1], -1)
+        bound = max(bound, float(prices @ counts[sizes]) / max(1.0, worth[capacity]))
+        if worth[capacity] <= 1 + 1e-9 or amounts.sum() <= np.ceil(bound - 1e-6):
+            break
+        column, room = np.zeros(len(sizes), np.int64), capacity
+        while room >= sizes[0]:
+            if last[room] < 0:
+                room -= 1
+            else:
+                column[last[room]] += 1
+                room -= int(sizes[last[room]])
+        change = inverse @ column
+        ratios = np.divide(amounts, change, out=np.full(len(sizes), np.inf), where=change > 1e-9)
+        leaves = int(ratios.argmin())
+        step = max(0.0, ratios[leaves])
+        amounts = np.maximum(amounts - step * change, 0)
+        amounts[leaves] = step
+        row = inverse[leaves] / change[leaves]
+        inverse -= np.outer(change, row)
+        inverse[leaves] = row
+        columns[:, leaves] = column
+    return [(np.repeat(sizes, columns[:, i])[::-1].tolist(), amount) for i, amount in enumerate(amounts.tolist())], int(np.ceil(bound - 1e-6))
+
+
+def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE) -> list[tuple[list[int], int]]:
+    """(lengths in one sequence, number of such sequences), few sequences in all."""
+    start = np.zeros(capacity + 1, np.int64)
+    for length, count in lengths.items():
+        start[length] = count
+    total = int((start * np.arange(capacity + 1)).sum())
+    # No sequence holds more than k pieces longer than 1 / (k + 1) of it.
+    bound = max(-(-total // capacity), *(-(-int(start[capacity // (k + 1) + 1 :].sum()) // k) for k in range(1, capacity + 1)))
+    plan = complete_bins(start, capacity, bound)
+    fewest = sum(times for _, times in plan)
+    if fewest <= bound or len(lengths) > FEW_LENGTHS:
+        return plan
+    relaxed, least = relaxed_plan(start, capacity)
+    if fewest <= least:
+        return plan
+    whole = [(sequence, int(amount + 1e-6)) for sequence, amount in relaxed if amount + 1e-6 >= 1]
+    left = start.copy()
+    for sequence, times in whole:
+        for size in sequence:
+            left[size] -= times
+    whole += complete_bins(left, capacity, max(bound, least) - sum(times for _, times in whole))
+    return min(plan, whole, key=lambda p: sum(times for _, times in p))
+
+
 def _pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int) -> DataFrame:
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())  # under 2 MB
