@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripflow.llm import exact_dedup, fingerprints, jaccard_join, line_quality, packing, personal_data, pieces, sharding, toxicity, url_rules
 
@@ -113,6 +114,15 @@ def test_packing_is_gapless_and_whole(docs):
     assert max(ends.values()) <= 1024 and sum(r.piece == 0 for r in rows) == len(TEXTS)
 
 
+def test_token_ids_equal_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    # Made-up texts with the added token written out in them.
+    written = ["<|endoftext|>", "one  <|endoftext|>\n two<|endoftext|><|endoftext|>'s", "<|endoftext| > <|ENDOFTEXT|>", "naïve 語 \x00  tail  ", ""]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(written)), "doc_id bigint, text string"), path).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {i: [*library.encode(text, add_special_tokens=False).ids, 2] for i, text in enumerate(written)}
+
+
 @pytest.mark.parametrize("lengths, fewest", [
     ({n: 100 for n in range(200, 211)}, 223),
     ({n: 200 for n in range(335, 351)}, 1145),

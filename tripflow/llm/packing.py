@@ -49,15 +49,18 @@ PIECES = "doc_id bigint, piece int, start bigint, length int, ids binary, task i
 
 @lru_cache(maxsize=2)
 def tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """Byte-level BPE from the JSON text of a tokenizer file."""
+    """Byte-level BPE from the JSON text of a tokenizer file.
+
+    Added tokens keep their ids and split the text wherever they are written.
+    """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     described = json.loads(vocabulary)
-    special = {token["content"] for token in described["added_tokens"]}
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
     # Ids follow the order of the merges, so they serve as ranks.
     ranks = {bytes(byte_of[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def fillings(counts: np.ndarray, room: int, most: int) -> list[list[int]]:
@@ -260,7 +263,7 @@ def _pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int) -
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode(text.as_py(), disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py(), allowed_special="all"), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
                     part = ids[start : start + capacity] if piece else ids[:first]
