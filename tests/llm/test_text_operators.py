@@ -88,6 +88,16 @@ def test_personal_data_places(spark):
     assert clean[0].text == "é <EMAIL> x <IP> 300.1.1.1 x <CARD> <PHONE>" and clean[1].text is None
 
 
+def test_personal_data_in_looser_formats(spark):
+    # Made-up people, numbers and orders; training texts hold strict formats only.
+    known = [f"Please call +{1 + n % 40} ({200 + n % 700}) 555-{1000 + 7 * n} or write to user{n}@mail{n % 9}.example.org soon." for n in range(600)]
+    plain = [f"The order no {3_000_000_000 + 7_919 * n} left and {2_000_000_000_000 + 104_729 * n} parts remain." for n in range(600)]
+    model = personal_data.fit(spark.createDataFrame(list(enumerate(known + plain)), "doc_id int, text string"))
+    held_out = ["Please call 31 (917) 555-8123 soon.", "Please call 31-917-555-8123 soon.", "Or write to jo.doe (at) post.example.org soon.", "The order no 3999999998 left."]
+    rows = personal_data.redact(spark.createDataFrame(list(enumerate(held_out)), "doc_id int, text string"), model).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["Please call <PHONE> soon.", "Please call <PHONE> soon.", "Or write to <EMAIL> soon.", "The order no 3999999998 left."]
+
+
 def test_fingerprint_of_an_edited_text(docs):
     rows = fingerprints.fingerprint_edits(docs).collect()
     assert len(rows) == len(TEXTS)

@@ -6,9 +6,10 @@ further, overlapping spans in looser formats; boosted trees judge each
 proposal by its format and context, and a threshold calibrated for each kind
 selects the ones to add.
 
-The trees learn from the strict rules on a bounded sample: a proposal that
-meets a base span is a positive.  Fitted trees become column expressions, so
-finding spans needs neither a shuffle nor a row key.
+The trees learn on a bounded sample in which every base span is rewritten in a
+looser format, its context kept: a proposal that meets a rewritten span is a
+positive, and any other number or address is a negative.  Fitted trees become
+column expressions, so finding spans needs neither a shuffle nor a row key.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ def located(text: Column, kind: int, pattern: str) -> Column:
 
 def luhn(found: Column) -> Column:
     """Whether the digits pass the check-digit test of payment cards."""
-    digits = F.reverse(F.regexp_replace(found, "[^0-9]", ""))
+    # A leading zero changes no sum, and gives text without digits one.
+    digits = F.concat(F.reverse(F.regexp_replace(found, "[^0-9]", "")), F.lit("0"))
 
     def add(total: Column, i: Column) -> Column:
         digit = F.substr(digits, i, F.lit(1)).cast("int") * F.when(i % 2 == 0, F.lit(2)).otherwise(F.lit(1))
@@ -105,6 +107,35 @@ def features(text: Column, span: Column) -> dict[str, Column]:
     }
 
 
+def loosened(text: Column, base: Column) -> Column:
+    """``text`` with its base spans in looser formats, and where those are.
+
+    Numbers lose the + and sometimes the country code, and most change their
+    separators; addresses have the @ spaced or written out.  A span's own text
+    chooses its format.  IPv4 addresses stay.
+    """
+
+    def rewritten(span: Column) -> Column:
+        found = span["found"]
+        choice = lambda *formats: F.element_at(F.array(*[F.lit(x) if isinstance(x, str) else x for x in formats]), (F.pmod(F.xxhash64(found), F.lit(len(formats))) + 1).cast("int"))
+        bare = choice(*[F.regexp_replace(found, pattern, "") for pattern in (r"^\+", r"^\+", r"^\+", r"^\+[0-9]{1,3}[\x20.-]+", r"^\+")])
+        number = choice(bare, *[F.regexp_replace(bare, "[^0-9]+", mark) for mark in ("-", ".", " ")])
+        written_out = F.regexp_replace(F.regexp_replace(found, r"\.(?=[^@]*$)", " (dot) "), "@", " (at) ")
+        address = choice(written_out, *[F.regexp_replace(found, "@", at) for at in (" (at) ", "[at]", " @ ")])
+        return F.when(span["kind"] == 0, address).when(span["kind"] == 1, found).otherwise(number)
+
+    def step(seen: Column, span: Column) -> Column:
+        out = F.concat(seen["out"], F.substr(text, seen["at"] + 1, span["start"] - seen["at"]))
+        new = rewritten(span)
+        place = F.struct(span["kind"].alias("kind"), F.length(out).alias("start"), (F.length(out) + F.length(new)).alias("stop"), new.alias("found"))
+        moved = F.struct(span["stop"].alias("at"), F.concat(out, new).alias("out"), F.concat(seen["spans"], F.array(place)).alias("spans"))
+        return F.when(span["start"] >= seen["at"], moved).otherwise(seen)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"), F.array().cast(_SPAN).alias("spans"))
+    rest = lambda seen: F.struct(F.concat(seen["out"], F.substr(text, seen["at"] + 1)).alias("text"), seen["spans"].alias("spans"))
+    return F.aggregate(base, start, step, rest)
+
+
 def proposals(text: Column, base: Column) -> Column:
     """Spans of the looser formats with their features.
 
@@ -164,13 +195,14 @@ def fit(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, precision: float = P
 
     Half of the proposals train the trees.  On the other half, each kind gets
     the lowest threshold from which ``precision`` of the accepted proposals
-    meet a base span.  Without enough examples nothing is ever added.
+    meet a rewritten base span.  Without enough examples nothing is ever added.
     """
     none = SpanModel([], {})
     share = max(1, docs.count() // documents)
     rows = texts(docs).where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
     rows = rows.where(F.regexp_like("text", F.lit("[0-9]{3}|@|[(\\[]at[)\\]]"))).withColumn("base", base_spans(F.col("text")))
-    found = rows.select(F.xxhash64("text").alias("source"), F.explode(proposals(F.col("text"), F.col("base"))).alias("p"))
+    rows = rows.select(F.xxhash64("text").alias("source"), loosened(F.col("text"), F.col("base")).alias("loose"))
+    found = rows.select("source", F.explode(proposals(F.col("loose.text"), F.col("loose.spans"))).alias("p"))
     found = pinned(found.select("source", F.col("p.known").cast("double").alias("label"), "p.kind", "p.features"))
     names = found.schema["features"].dataType.names
     table = VectorAssembler(inputCols=names, outputCol="inputs").transform(found.select("source", "label", *[F.col("features")[n].alias(n) for n in names]))
