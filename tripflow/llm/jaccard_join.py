@@ -39,7 +39,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 SETS = "doc_id bigint, text_hash bigint, key bigint, n bigint, shingles array<bigint>"
 
 
-class _Words(dict):
+class WordHashes(dict):
     """64-bit hashes of words."""
 
     def __missing__(self, word: bytes) -> int:
@@ -80,7 +80,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, share: float) -> Dat
     limit = np.int64(min(2**63 - 1, int(-(2**63) + share * 2**64)))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
+        words = WordHashes()
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
                 sets = [shingle_set(text.as_py(), width, words) for text in part.column("text")]
@@ -173,6 +173,27 @@ def join_families(sets: DataFrame, families: DataFrame, percent: int, family: in
     return components(links) if split else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def whole_sets(docs: DataFrame, listed: DataFrame, near: DataFrame, width: int, percent: int) -> DataFrame:
+    """Full sets of the keys in ``near``, one row each; ``listed`` has the key of every document."""
+    one = F.max(F.struct("doc_id", "text_hash")).alias("one")
+    chosen = listed.join(near, "key", "left_semi").groupBy("key").agg(one).select(F.col("one.doc_id").alias("_id"), F.col("one.text_hash").alias("_text_hash"))
+    chosen = pinned(chosen)
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    rows = texts(docs)
+    same = rows["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(rows["text"]) == F.col("_text_hash"))
+    return shingle_sets(rows.join(chosen, same, "left_semi"), width, percent, 1.0).dropDuplicates(["key"])
+
+
+def with_groups(listed: DataFrame, roots: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id and text_hash of every document; ``roots`` has node and root."""
+    rows = listed.select("doc_id", "text_hash", "key", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    # An empty set stands for its document alone.
+    rows = rows.select("doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("root", "key")).alias("root"))
+    lowest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("low"))
+    return rows.join(lowest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("low", "doc_id").alias("component_id"), "text_hash")
+
+
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, family: int = FAMILY) -> DataFrame:
     """One row per row: doc_id, n_shingles, component_id, text_hash.
 
@@ -180,9 +201,8 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     ``percent`` of their union; component_id is the smallest doc_id reachable
     over links, itself included.  Texts without words (and null ones) have
     no shingles and no links.  Rows with equal sets, repeated rows among
-    them, are linked.  A null id never names a component that has other ids,
-    and a text that only rows with null ids have is linked to equal sets
-    alone.  An empty table gives no rows.
+    them, are linked.  A null id never names a component that has other ids.
+    An empty table gives no rows.
     """
     spark = docs.sparkSession
     folder = shared_folder(spark, "jaccard")
@@ -190,22 +210,14 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     shingle_sets(docs, width, percent, share).write.parquet(f"{folder}/sampled")
     sampled = spark.read.parquet(f"{folder}/sampled")
 
-    near = pinned(shared_regions(sampled, percent).select("key").distinct())
-    chosen = sampled.join(near, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    if near.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    shingle_sets(docs.join(chosen, "doc_id", "left_semi"), width, percent, 1.0).dropDuplicates(["key"]).write.parquet(f"{folder}/whole")
+    near = shared_regions(sampled, percent).select("key").distinct()
+    whole_sets(docs, sampled, near, width, percent).write.parquet(f"{folder}/whole")
     whole = spark.read.parquet(f"{folder}/whole")
 
     regions = shared_regions(whole, percent)
     families = components(regions.select(F.col("key").alias("a"), F.col("low").alias("b")).distinct())
     roots = pinned(join_families(whole.select("key", "shingles"), families, percent, family))
-
-    rows = sampled.select("doc_id", "text_hash", "key", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
-    # An empty set stands for its document alone.
-    rows = rows.select("doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("root", "key")).alias("root"))
-    lowest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("low"))
-    return rows.join(lowest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("low", "doc_id").alias("component_id"), "text_hash")
+    return with_groups(sampled, roots)
 
 
 def drop_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import exact_dedup, fingerprints, jaccard_join, line_quality, packing, personal_data, pieces, sharding, toxicity, url_rules
+from tripflow.llm import exact_dedup, fingerprints, jaccard_join, line_quality, near_copies, packing, personal_data, phrases, pieces, ranked_search, sharding, toxicity, url_rules
 from tripflow.sources.tables import read_table
 
 URL_RULES = [
@@ -99,3 +99,18 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 % common shingles of four words."""
     return jaccard_join.similar_groups(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies, 85 % of their shingles of three words in common, and which document stays of each group."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"), width=3, percent=85)
