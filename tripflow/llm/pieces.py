@@ -1,11 +1,11 @@
 """Encode and decode text with a merge-type SentencePiece vocabulary.
 
 The encoder gives exactly the tokens that merging would, without merging
-whole texts.  An Aho-Corasick automaton finds every piece that starts at a
-position; the longest goes first.  A piece may follow another only when
-merging the two pieces' characters anew gives those two pieces again.  When
-no piece fits, the encoder steps back and marks the position in a bitfield of
-failed positions, so none is tried twice.
+whole texts.  An Aho-Corasick automaton finds the longest piece at a position;
+the shorter ones that it begins with come after it.  A piece may follow another
+only when merging the two pieces' characters anew gives those two pieces again.
+When no piece fits, the encoder steps back and marks the position in a bitfield
+of failed positions, so none is tried twice.
 
 Pieces never run from one word into the next, so words are encoded one by
 one and remembered.
@@ -32,6 +32,17 @@ LONG_WORD = 64
 SCHEMA = "doc_id bigint, ids binary, decoded string"
 
 
+class _Coded(dict):
+    """Pieces as ids; a character without a piece becomes the ids of its bytes."""
+
+    def __init__(self, ids: dict[str, int], byte_ids: list[int]):
+        super().__init__({piece: np.array([i], "<u4").tobytes() for piece, i in ids.items()})
+        self.byte_ids = byte_ids
+
+    def __missing__(self, character: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in character.encode("utf-8")], "<u4").tobytes()
+
+
 class Encoder:
     """Encodes text to ids, as little-endian unsigned 32-bit integers."""
 
@@ -41,13 +52,15 @@ class Encoder:
         special = lambda i: self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)
         self.ids = {self.library.id_to_piece(i): i for i in range(size) if not special(i)}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
-        self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.coded = _Coded(self.ids, [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that run across words are not supported")
         self.matches = ahocorasick.Automaton()
         for piece in self.ids:
             self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
+        self.reach = max(map(len, self.ids))
+        self.prefixes: dict[str, str] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
         self.first = np.array([self.library.bos_id()], "<u4").tobytes()
@@ -75,44 +88,39 @@ class Encoder:
             known = self.fits[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return known
 
+    def shorter(self, piece: str) -> str:
+        """The next shorter piece that ``piece`` begins with; an unknown character stands alone."""
+        known = self.prefixes.get(piece)
+        if known is None:
+            known = self.prefixes[piece] = piece[: self.matches.longest_prefix(piece[:-1]) or 1] if len(piece) > 1 else ""
+        return known
+
     def pieces(self, word: str) -> list[str]:
         """Pieces of one word by backtracking over the longest matches."""
-        starts: list[list[int]] = [[] for _ in word]
-        for end, length in self.matches.iter(word):
-            starts[end - length + 1].append(length)  # shorter ones come first
+        longest, fits, reach = self.matches.longest_prefix, self.fits.get, self.reach
         failed = bytearray(len(word) + 1)
-        fits = self.fits.get
         taken: list[str] = []
-        untried: list[list[int]] = []
-        at, before, entered = 0, "", True
-        while at < len(word):
-            if entered:
-                choices = starts[at]
-                if not choices or choices[0] != 1:
-                    choices.insert(0, 1)  # an unknown character stands alone
-                untried.append(choices)
-            entered = False
-            while choices:
-                length = choices.pop()
-                piece = word[at : at + length]
-                if not failed[at + length] and (fits((before, piece)) or self.compatible(before, piece)):
-                    taken.append(piece)
-                    at += length
-                    before, entered = piece, True
-                    break
-            if not entered:
+        at, before = 0, ""
+        piece = word[: longest(word[:reach]) or 1]
+        while True:
+            while piece and (failed[at + len(piece)] or not (fits((before, piece)) or self.compatible(before, piece))):
+                piece = self.shorter(piece)
+            if piece:
+                taken.append(piece)
+                at += len(piece)
+                if at == len(word):
+                    return taken
+                before = piece
+                ahead = word[at : at + reach]
+                piece = ahead[: longest(ahead) or 1]
+            else:
                 failed[at] = 1
-                untried.pop()
-                at -= len(taken.pop())
-                before, choices = taken[-1] if taken else "", untried[-1]
-        return taken
+                last = taken.pop()
+                at -= len(last)
+                before, piece = taken[-1] if taken else "", self.shorter(last)
 
     def word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pieces(word):
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in piece.encode("utf-8")])
-        found = np.array(ids, "<u4").tobytes()
+        found = b"".join(map(self.coded.__getitem__, self.pieces(word)))
         if len(word) <= LONG_WORD:
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
