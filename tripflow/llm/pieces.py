@@ -29,6 +29,7 @@ SPACE = "▁"  # how pieces write a space
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 300_000  # words per Python worker
 LONG_WORD = 64
+NEVER = float("-inf")  # the score of two parts that make no piece
 SCHEMA = "doc_id bigint, ids binary, decoded string"
 
 
@@ -69,15 +70,17 @@ class Encoder:
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text, by merging the best-scored pair again and again."""
         parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        score = self.scores.get
+        pairs = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > NEVER:
+            at = pairs.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], NEVER)
+        return parts
 
     def compatible(self, before: str, piece: str) -> bool:
         """Whether ``piece`` can stand after ``before`` ("" at the start)."""
