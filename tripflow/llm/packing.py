@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,11 +35,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripflow.llm.corpus import shared_folder, texts
 
 SEQUENCE = 1024
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 50_000
 BRANCHES = 3
 STEPS = 2_500  # fillings the search may try
 PIVOTS = 3_000  # sequences the plan in fractions may try
@@ -63,6 +66,20 @@ def tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def steady_tokenizer(vocabulary: str) -> Tokenizer:
+    """The same ids at a third of the speed, for white space of any length."""
+    return Tokenizer.from_str(vocabulary)
+
+
+def encode(vocabulary: str, text: str) -> np.ndarray:
+    """Token ids of ``text``."""
+    # Matching a run of white space takes memory with its length.
+    if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        return np.array(steady_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+    return tokenizer(vocabulary).encode_to_numpy(text, allowed_special="all")
+
+
 def fillings(counts: np.ndarray, room: int, most: int) -> list[list[int]]:
     """Up to ``most`` undominated fillings of ``room``, of any number of pieces, least waste first.
 
@@ -258,12 +275,11 @@ def _pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int) -
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())  # under 2 MB
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(vocabulary.value).encode_to_numpy
         task, numbers = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(vocabulary.value, text.as_py()), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
                     part = ids[start : start + capacity] if piece else ids[:first]
