@@ -12,7 +12,8 @@ import pytest
 
 from tripflow.operators import index
 from tripflow.sinks.documents import bulk_bodies
-from tripflow.sinks.index import BulkIndexError, FolderIndex, check_bulk_reply, send_bulk
+from tripflow.sinks.delivery import BulkIndexError, item_statuses, settle
+from tripflow.sinks.index import FolderIndex
 
 STATE = '{"borough":"North","day":"2018-11-01T01:00:00.000Z","arrivals_count":1,"departures_count":2,"arriving_people_count":3,"departing_people_count":5}'
 INDENTED = '{\n "departures_count": "2",\n "borough": "North",\n "day": "2018-11-01T01:00:00.000Z",\n "arrivals_count": 7\n}'
@@ -74,22 +75,21 @@ def test_bulk_bodies(spark):
     assert body == '{"index":{"_index":"nyc-state","_id":"state|N|T"}}\n{"a":1}\n'
 
 
-def test_send_bulk_batches_and_checks_items():
+def test_bulk_requests_are_batched_and_checked():
     sent = []
 
     def transport(body):
         sent.append(body)
-        return {"errors": False, "items": []}
+        return {"errors": False, "items": [{"index": {"status": 201}}] * body.count("\n")}
 
-    assert send_bulk(["a\n", "b\n", "c\n"], transport, 2) == 2
+    bodies = [(name, f"{name}\n") for name in "abc"]
+    assert list(settle(bodies, transport, 2, 3, 0)) == [("a", 1, 201), ("b", 1, 201), ("c", 1, 201)]
     assert sent == ["a\nb\n", "c\n"]
 
-    def failing(body):
-        return {"errors": True, "items": [{"index": {"status": 400, "error": {"type": "mapper_parsing_exception"}}}]}
+    def invalid(body):
+        return {"errors": True, "items": [{"index": {"error": {"type": "mapper_parsing_exception"}}}]}
 
-    with pytest.raises(BulkIndexError):
-        send_bulk(["a\n"], failing, 1)
-    check_bulk_reply({"errors": False, "items": [{"index": {"status": 201}}]})
+    assert list(settle(bodies[:1], invalid, 1, 3, 0)) == [("a", 1, 400)]
 
 
 def test_folder_index_keeps_the_last_write_of_each_document(spark, scratch):
@@ -121,7 +121,7 @@ def test_http_transport_builds_bulk_requests(monkeypatch):
             return False
 
         def read(self):
-            return b'{"errors": false, "items": []}'
+            return b'{"errors": false, "items": [{"index": {"status": 201}}]}'
 
     def fake_urlopen(request, timeout):
         sent["url"], sent["body"], sent["type"] = request.full_url, request.data, request.get_header("Content-type")
@@ -129,7 +129,7 @@ def test_http_transport_builds_bulk_requests(monkeypatch):
 
     monkeypatch.setattr(index_sink.urllib.request, "urlopen", fake_urlopen)
     transport = index_sink.HttpTransport("http://search.example:9200/")
-    assert send_bulk(['{"index":{}}\n{"a":1}\n'], transport, 1) == 1
+    assert list(settle([(1, '{"index":{}}\n{"a":1}\n')], transport, 1, 1, 0)) == [(1, 1, 201)]
     assert sent == {"url": "http://search.example:9200/_bulk", "body": b'{"index":{}}\n{"a":1}\n', "type": "application/x-ndjson"}
 
 
@@ -145,11 +145,7 @@ def test_two_values_or_trailing_text_are_no_document(spark):
 
 
 def test_bulk_replies_are_checked_item_by_item():
-    import pytest
-
-    from tripflow.sinks.index import BulkIndexError, check_bulk_reply
-
-    check_bulk_reply({"errors": False, "items": [{"index": {"status": 201}}]})
-    for reply in ({"errors": False, "items": [{"index": {"status": 429}}]}, {"error": "unavailable", "status": 503}):
+    assert item_statuses({"errors": False, "items": [{"index": {"status": 429}}, {"delete": {"status": 404}}]}, 2) == [429, 404]
+    for reply in ({"items": [{"index": {"status": 201}}]}, {"error": "unavailable", "status": 503}):
         with pytest.raises(BulkIndexError):
-            check_bulk_reply(reply)
+            item_statuses(reply, 2)

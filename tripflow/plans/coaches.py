@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import cleanse, flows, quality, windows
-from tripflow.params import DEFAULT, FlowParams
+from tripflow.params import ANOMALY_INDEX, DEFAULT, STATE_INDEX, FlowParams
 from tripflow.plans.feed import kept_events
 from tripflow.plans.trips import zones
 from tripflow.session import pinned
@@ -42,3 +42,14 @@ def late_repair_anomalies(spark: SparkSession, folder: str, params: FlowParams =
     return documents.anomaly_documents(repairs, with_document=False, extra=("action",)).select(
         "doc_id", "action", "borough", "start", "stop", "arriving_people_count", "departing_people_count", "diff"
     )
+
+
+def search_documents(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """State and anomaly documents of the coach feed, each with the index it belongs in."""
+    # One row per borough and hour, small at any input size.
+    hourly = pinned(flows.hourly_flows(coach_events(spark, folder, params)))
+    state = documents.state_documents(flows.running_totals(hourly))
+    slid = windows.sliding_imbalance(hourly, params.window_hours)
+    alerts = documents.anomaly_documents(windows.outflow_anomalies(slid, params.threshold))
+    named = [docs.select(F.lit(name).alias("index_name"), "doc_id", "document") for name, docs in ((STATE_INDEX, state), (ANOMALY_INDEX, alerts))]
+    return named[0].unionByName(named[1])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import index as index_ops
 from tripflow.params import ANOMALY_INDEX, DEFAULT, MEASURES, STATE_INDEX, FlowParams
-from tripflow.plans import archive, feed, index, partials
+from tripflow.plans import archive, coaches, feed, index, partials
 from tripflow.sinks import documents
 from tripflow.sinks.tables import append_new, upsert_by_key
 from tripflow.sinks.topic import SegmentTopic
@@ -77,6 +77,13 @@ def publish_late_repairs(spark: SparkSession, folder: str, index_writer, params:
     return docs
 
 
+def publish_alert_repairs(spark: SparkSession, folder: str, index_writer, params: FlowParams = DEFAULT, epoch=None):
+    """Send the coach feed's alerts that late events changed again, and withdraw false ones."""
+    docs = _with_anomaly_json(coaches.late_repair_anomalies(spark, folder, params))
+    index_writer.write(docs, ANOMALY_INDEX, _epoch(epoch))
+    return docs
+
+
 def merge_into_state_index(spark: SparkSession, folder: str, index_writer, params: FlowParams = DEFAULT, epoch=None):
     """Write the merged state documents (fresh over existing) back by doc_id."""
     merged = _with_state_json(index.state_index_upsert(spark, folder, params))

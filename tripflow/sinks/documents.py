@@ -8,7 +8,7 @@ written ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.parse import format_wire_time
@@ -49,16 +49,18 @@ def anomaly_documents(anomalies: DataFrame, with_document: bool = True, extra=()
     return anomalies.select(*cols)
 
 
-def bulk_bodies(docs: DataFrame, index_name: str) -> DataFrame:
-    """One bulk request body per document: action line, document, newline."""
-    action = F.to_json(
-        F.struct(F.struct(F.lit(index_name).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))
-    )
-    return docs.select(
-        F.lit(index_name).alias("index_name"),
-        "doc_id",
-        F.concat(action, F.lit("\n"), F.col("document"), F.lit("\n")).alias("body"),
-    )
+def bulk_bodies(docs: DataFrame, index_name: str | Column, *extra: str) -> DataFrame:
+    """One bulk request body per document: action line, document, newline.
+
+    Where ``docs`` has an action column, ``delete`` gives the action line
+    alone, which withdraws the document.
+    """
+    index = F.lit(index_name) if isinstance(index_name, str) else index_name
+    target = F.struct(index.alias("_index"), F.col("doc_id").alias("_id"))
+    body = F.concat(F.to_json(F.struct(target.alias("index"))), F.lit("\n"), F.col("document"), F.lit("\n"))
+    if "action" in docs.columns:
+        body = F.when(F.col("action") == "delete", F.concat(F.to_json(F.struct(target.alias("delete"))), F.lit("\n"))).otherwise(body)
+    return docs.select(index.alias("index_name"), "doc_id", *extra, body.alias("body"))
 
 
 def bulk_payloads(state_docs: DataFrame, anomaly_docs: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ Two writers share one interface, ``write(docs, index_name, epoch, run)``:
   write is a run of its own).  A replayed epoch overwrites its own sub-folder
   and no other run's; the current view keeps the latest write of each doc_id.
 * ``BulkIndex`` sends bulk requests to a search service through a
-  transport callable, from the executors, and checks every item of every
-  reply (a bulk reply can report success overall with failed items).
+  transport callable, from the executors, until every document is settled.
 
-Both key documents by doc_id, so a re-sent document overwrites.
+Both key documents by doc_id, so a re-sent document overwrites.  Documents may
+carry an action: ``delete`` withdraws the document from the index.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ import json
 import time
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.sinks.documents import bulk_bodies
+from tripflow.sinks.delivery import BulkIndexError, deliver, failed
 
 
 class FolderIndex:
@@ -35,49 +35,16 @@ class FolderIndex:
         return f"{self.folder}/{index_name}"
 
     def write(self, docs: DataFrame, index_name: str, epoch: int = 0, run: str | None = None) -> None:
-        stamped = docs.withColumn("written_at", F.lit(time.time_ns()))
+        deleted = F.coalesce(F.col("action") == "delete", F.lit(False)) if "action" in docs.columns else F.lit(False)
+        stamped = docs.withColumn("deleted", deleted).drop("action").withColumn("written_at", F.lit(time.time_ns()))
         stamped.write.mode("overwrite").parquet(f"{self.path(index_name)}/run={run or uuid.uuid4()}/epoch={int(epoch)}")
 
     def current(self, spark: SparkSession, index_name: str) -> DataFrame:
-        """The documents the index holds: per doc_id, the one written last."""
+        """The documents the index holds: per doc_id, the one written last, unless that withdrew it."""
         stored = spark.read.parquet(self.path(index_name))
         fields = [c for c in stored.columns if c not in ("doc_id", "written_at", "run", "epoch")]
         latest = stored.groupBy("doc_id").agg(F.max_by(F.struct(*fields), F.col("written_at")).alias("d"))
-        return latest.select("doc_id", *[F.col(f"d.{c}").alias(c) for c in fields])
-
-
-class BulkIndexError(RuntimeError):
-    pass
-
-
-def check_bulk_reply(reply: dict) -> None:
-    """Raise when any item of a bulk reply failed, or when the reply has no items.
-
-    An item failed when it carries an error or a status outside 200-299; the
-    reply's own error flag is not relied on.
-    """
-    if "items" not in reply:
-        raise BulkIndexError(f"bulk request failed: {json.dumps(reply)[:500]}")
-    failed = [item for item in reply["items"] for op in item.values() if op.get("error") or not 200 <= op.get("status", 200) < 300]
-    if failed:
-        raise BulkIndexError(f"{len(failed)} bulk items failed, first: {json.dumps(failed[0])[:500]}")
-
-
-def send_bulk(bodies: Iterable[str], transport: Callable[[str], dict], docs_per_request: int) -> int:
-    """Concatenate bodies into requests of ``docs_per_request`` documents,
-    send each through ``transport`` and check its reply; returns requests sent."""
-    sent = 0
-    chunk: list[str] = []
-    for body in bodies:
-        chunk.append(body)
-        if len(chunk) >= docs_per_request:
-            check_bulk_reply(transport("".join(chunk)))
-            sent += 1
-            chunk = []
-    if chunk:
-        check_bulk_reply(transport("".join(chunk)))
-        sent += 1
-    return sent
+        return latest.where("not d.deleted").select("doc_id", *[F.col(f"d.{c}").alias(c) for c in fields if c != "deleted"])
 
 
 class HttpTransport:
@@ -106,17 +73,22 @@ class BulkIndex:
 
     ``transport(body) -> reply`` posts one request body to the ``_bulk``
     endpoint and returns the decoded JSON reply; it must be picklable.
+    Documents that the service doesn't take go to the folder ``quarantine``
+    with their status, a sub-folder per index, run and epoch; without one they
+    fail the write.
     """
 
-    def __init__(self, transport: Callable[[str], dict], docs_per_request: int = 1):
+    def __init__(self, transport: Callable[[str], dict], docs_per_request: int = 500, quarantine: str | None = None, most_attempts: int = 20, pause: float = 1.0):
         self.transport = transport
         self.docs_per_request = docs_per_request
+        self.quarantine = quarantine
+        self.most_attempts = most_attempts
+        self.pause = pause
 
     def write(self, docs: DataFrame, index_name: str, epoch: int = 0, run: str | None = None) -> None:
-        transport, per_request = self.transport, self.docs_per_request
-        bodies = bulk_bodies(docs, index_name).select("body")
-
-        def deliver(rows) -> None:
-            send_bulk((r.body for r in rows), transport, per_request)
-
-        bodies.foreachPartition(deliver)
+        answers = deliver(docs.withColumn("index_name", F.lit(index_name)), self.transport, self.docs_per_request, self.most_attempts, self.pause)
+        refused = answers.where(failed())
+        if self.quarantine:
+            refused.write.mode("overwrite").parquet(f"{self.quarantine}/{index_name}/run={run or uuid.uuid4()}/epoch={int(epoch)}")
+        elif first := refused.first():
+            raise BulkIndexError(f"{refused.count()} documents were not taken, first: {first.doc_id} with status {first.status}")
