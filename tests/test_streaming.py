@@ -12,11 +12,13 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import write_segments, zone_lines
 from tripflow.params import DEFAULT
+from tripflow.plans import coaches, trips
 from tripflow.sinks.index import FolderIndex
-from tripflow.sources.feed import read_feed_segments
+from tripflow.sources.feed import FEED_SCHEMA, TOPIC_SCHEMA, read_feed_segments, read_topic_files
 from tripflow.sources.zones import zones_from_lines
 from tripflow.streaming import jobs
 
@@ -159,6 +161,52 @@ def test_batch_stopped_between_write_and_commit_is_not_repeated(spark, zones, sc
     assert len(stored) == len(set(stored)) == 3
 
 
+def test_topics_with_equal_offsets_land_once(spark, zones, scratch):
+    def publish(topic, partition, offset, text):
+        # As a broker keeps it: the value is bytes.
+        row = (topic, partition, offset, dt.datetime(2018, 11, 1), bytearray(text, "utf-8") if text is not None else None)
+        spark.createDataFrame([row], TOPIC_SCHEMA).write.mode("append").parquet(f"{scratch}/{topic}")
+
+    stops = iter([True])
+
+    def stop_once(epoch):
+        if next(stops, False):
+            raise RuntimeError("stopped after the write")
+
+    def start():
+        lines = read_topic_files(spark, f"{scratch}/trips", f"{scratch}/coaches")
+        return jobs.start_feed_landing(lines, zones, f"{scratch}/events", f"{scratch}/refused", f"{scratch}/ckpt", on_batch=stop_once, identity=jobs.TOPIC_IDENTITY)
+
+    good = SEGMENTS[0][0]
+    for place in (("trips", 0, 7), ("coaches", 0, 7), ("coaches", 1, 7)):
+        publish(*place, good)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    publish("coaches", 0, 8, "bad line")
+    publish("trips", 0, 8, None)
+    publish("coaches", 1, 8, good)
+    start().awaitTermination()
+    landed = [(r.topic, r.topic_partition, r.record_offset) for r in spark.read.parquet(f"{scratch}/events").collect()]
+    assert sorted(landed) == [("coaches", 0, 7), ("coaches", 1, 7), ("coaches", 1, 8), ("trips", 0, 7)]
+    refused = {(r.topic, r.topic_partition, r.record_offset): (r.reason, r.line) for r in spark.read.parquet(f"{scratch}/refused").collect()}
+    assert refused == {("coaches", 0, 8): ("arity", "bad line"), ("trips", 0, 8): ("null", None)}
+
+
+def test_streamed_alerts_equal_the_batch(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    feed = spark.read.parquet(f"{folder}/coach_lines.parquet").select("record_offset", "published_at", "line")
+    # All in one micro-batch, so that no event is late.
+    feed.withColumn("end_of_feed", F.lit(False)).coalesce(1).write.parquet(f"{scratch}/feed")
+    spark.createDataFrame([(None, None, None, True)], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    index = FolderIndex(f"{scratch}/index")
+    jobs.start_dual_output(read_feed_segments(spark, f"{scratch}/feed"), trips.zones(spark, folder), index, f"{scratch}/ckpt", 4, 5000)
+    for query in spark.streams.active:
+        query.awaitTermination()
+    expected = {(r.index_name, r.doc_id): r.document for r in coaches.search_documents(spark, folder).collect()}
+    found = {(name, r.doc_id): r.document for name in ("nyc-state", "nyc-anomaly") for r in index.current(spark, name).collect()}
+    assert found == expected and sum(name == "nyc-anomaly" for name, _ in found) > 10
+
+
 def test_console_tap_prints_batches(spark, zones, scratch):
     write_segments(f"{scratch}/feed", SEGMENTS[:1])
     lines = read_feed_segments(spark, f"{scratch}/feed")

@@ -75,10 +75,10 @@ def record_keys(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("record_offset", record_key(F.col("line")).alias("key"))
 
 
-def landed_events(classified_feed: DataFrame) -> DataFrame:
+def landed_events(classified_feed: DataFrame, identity=("record_offset",)) -> DataFrame:
     """Accepted records in the landing layout of the typed event table."""
     return cleanse.accepted(classified_feed).select(
-        "record_offset",
+        *identity,
         "trip_id",
         "start_stop",
         "ts",

@@ -10,6 +10,8 @@ nor a reject).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,9 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# What a broker keeps of a record.
+TOPIC_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+
 
 def decode_feed(records: DataFrame) -> DataFrame:
     """Records that carry a line, unchanged: record_offset, published_at, line."""
@@ -46,23 +51,42 @@ def read_feed_segments(spark: SparkSession, folder: str, segments_per_trigger: i
     return reader.parquet(folder)
 
 
-def read_kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """The feed as a stream from a Kafka topic (needs the Kafka connector).
+def decode_records(records: DataFrame) -> DataFrame:
+    """Broker records as feed records; offsets are unique within a topic's partition only.
 
-    The value is decoded as UTF-8 text; the record key is not read.  The
-    broker's offset and append time become record_offset and published_at,
-    so the topic is expected to have one partition (offsets, and publish
-    order, are per partition).  Offsets are tracked in the query checkpoint,
-    not in a consumer group.
+    ``records`` has the columns of TOPIC_SCHEMA and may have others, which are
+    dropped.  The value is decoded as UTF-8 text; the record key is not read.
+    The broker's offset and append time become record_offset and published_at.
     """
-    use_utc(spark)
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    raw = reader.load()
-    return raw.select(
+    return records.select(
+        "topic",
+        F.col("partition").alias("topic_partition"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("published_at"),
         F.col("value").cast("string").alias("line"),
         F.lit(False).alias("end_of_feed"),
     )
+
+
+def read_topic_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """Several topics, exported as Parquet files of broker records, as one stream.
+
+    One query over the stream tracks the files of every folder in its one
+    checkpoint.
+    """
+    use_utc(spark)
+    topics = [spark.readStream.schema(TOPIC_SCHEMA).parquet(folder) for folder in folders]
+    return decode_records(reduce(DataFrame.unionByName, topics))
+
+
+def read_kafka_feed(spark: SparkSession, servers: str, *topics: str, **options: str) -> DataFrame:
+    """The feed as a stream from Kafka topics (needs the Kafka connector).
+
+    Offsets of every partition are tracked in the query checkpoint, not in a
+    consumer group.  Publish order holds within a partition only.
+    """
+    use_utc(spark)
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", ",".join(topics))
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return decode_records(reader.load())

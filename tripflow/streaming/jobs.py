@@ -44,6 +44,9 @@ from tripflow.params import ANOMALY_INDEX, DEFAULT, MEASURES, STATE_INDEX, FlowP
 from tripflow.plans.feed import landed_events
 from tripflow.sinks.documents import anomaly_documents, state_documents
 
+# What tells a record from all others when several topics are read together.
+TOPIC_IDENTITY = ("topic", "topic_partition", "record_offset", "published_at")
+
 # Event time given to the end-of-feed control record.
 FEED_END_TIME = dt.datetime(2999, 1, 1)
 
@@ -229,9 +232,13 @@ def start_feed_landing(
     params: FlowParams = DEFAULT,
     trigger=AVAILABLE_NOW,
     on_batch: Callable[[int], None] | None = None,
+    identity=("record_offset",),
 ) -> StreamingQuery:
     """Land accepted events (partitioned by day) and quarantine rejects.
 
+    ``identity`` names the columns both tables keep of a record, such as
+    TOPIC_IDENTITY where ``lines`` come from several topics or partitions.
+
     One classification per micro-batch feeds both tables.  Each batch is
     written under its run and epoch, overwriting on replay, so a restart
     neither loses nor repeats records.  A fresh checkpoint is a new run: it
@@ -243,8 +250,8 @@ def start_feed_landing(
     def land(batch: DataFrame, epoch: int, run: str) -> None:
         batch.persist()
         try:
-            landed_events(batch).write.mode("overwrite").partitionBy("day").parquet(f"{events_path}/run={run}/epoch={epoch}")
-            rejects = batch.where(F.col("reason").isNotNull()).select("record_offset", "reason", "line")
+            landed_events(batch, identity).write.mode("overwrite").partitionBy("day").parquet(f"{events_path}/run={run}/epoch={epoch}")
+            rejects = batch.where(F.col("reason").isNotNull()).select(*identity, "reason", "line")
             rejects.write.mode("overwrite").parquet(f"{quarantine_path}/run={run}/epoch={epoch}")
         finally:
             batch.unpersist()
