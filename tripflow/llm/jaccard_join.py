@@ -174,7 +174,11 @@ def join_families(sets: DataFrame, families: DataFrame, percent: int, family: in
 
 
 def whole_sets(docs: DataFrame, listed: DataFrame, near: DataFrame, width: int, percent: int) -> DataFrame:
-    """Full sets of the keys in ``near``, one row each; ``listed`` has the key of every document."""
+    """Full sets of the keys in ``near``; ``listed`` has the key of every document.
+
+    One document stands for each key, so a key comes twice only where that
+    document's row is repeated, which the join tolerates.
+    """
     one = F.max(F.struct("doc_id", "text_hash")).alias("one")
     chosen = listed.join(near, "key", "left_semi").groupBy("key").agg(one).select(F.col("one.doc_id").alias("_id"), F.col("one.text_hash").alias("_text_hash"))
     chosen = pinned(chosen)
@@ -182,7 +186,7 @@ def whole_sets(docs: DataFrame, listed: DataFrame, near: DataFrame, width: int,
         chosen = F.broadcast(chosen)
     rows = texts(docs)
     same = rows["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(rows["text"]) == F.col("_text_hash"))
-    return shingle_sets(rows.join(chosen, same, "left_semi"), width, percent, 1.0).dropDuplicates(["key"])
+    return shingle_sets(rows.join(chosen, same, "left_semi"), width, percent, 1.0)
 
 
 def with_groups(listed: DataFrame, roots: DataFrame) -> DataFrame:

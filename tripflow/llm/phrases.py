@@ -18,11 +18,12 @@ are mere pieces of longer ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import pinned, shared_folder
@@ -31,7 +32,8 @@ LEAST = 30
 LONGEST = 4
 TOP = 2000
 COVERED_PERCENT = 80
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
+BATCH_SHARDS = 4  # shards that a task holds at a time
 FILTER_BITS = 27  # the filter takes 2**27 bits, 16 MB
 SALTS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -213,6 +215,20 @@ def _phrase_counts(shards: DataFrame, frequent, pairs, longest: int) -> DataFram
     return shards.select("lang", "words", "sequence").mapInArrow(counted, "lang string, phrase string, times bigint")
 
 
+@contextmanager
+def small_batches(spark: SparkSession):
+    """Hand tasks BATCH_SHARDS rows at a time, since a row is a whole shard."""
+    keys = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = {key: spark.conf.get(key) for key in keys}
+    for key in keys:
+        spark.conf.set(key, str(BATCH_SHARDS))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """How often words and phrases occur by language, and all words of each language.
 
@@ -228,10 +244,11 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     each = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
     words = pinned(each.groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("times")).where(F.col("times") >= least))
     frequent = _filter(words.select(F.xxhash64("phrase").alias("key")))
-    pairs = _filter(_pair_counts(shards, frequent).groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
-    phrases = _phrase_counts(shards, frequent, pairs, longest).groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-    counted = words.unionByName(phrases).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times")
-    return pinned(counted), sizes
+    with small_batches(spark):
+        pairs = _filter(_pair_counts(shards, frequent).groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
+        phrases = _phrase_counts(shards, frequent, pairs, longest).groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+        phrases = pinned(phrases)
+    return words.unionByName(phrases).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times"), sizes
 
 
 def _part(first: Column | int, count: Column | int) -> Column:
