@@ -7,8 +7,8 @@ order extends it to the left, so all phrases up to a length limit come out
 level by level with their counts, and counts add up across shards.
 
 A phrase can't be more frequent than its parts.  Words are therefore counted
-over the whole corpus first, then pairs of frequent words, and only phrases made
-of frequent pairs are extended further.  What is frequent reaches the shards as
+over the whole corpus first, then pairs of frequent words, then longer phrases
+made of frequent ones.  What is frequent reaches the shards as
 a filter of fixed size; a false hit costs a little work and changes no count.
 
 Counts of one-word extensions, to the left and to the right, tell which phrases
@@ -146,9 +146,13 @@ def _word_hashes(words: list[str]) -> np.ndarray:
     return np.array(hashes, np.uint64)
 
 
-def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = ((first * _MIX) ^ second) * _MIX
-    return mixed ^ (mixed >> np.uint64(31))
+def _phrase_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from their words' hashes, one phrase a row."""
+    mixed = words[:, 0]
+    for column in words.T[1:]:
+        mixed = ((mixed * _MIX) ^ column) * _MIX
+        mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
 def _filter(keys: DataFrame):
@@ -177,40 +181,52 @@ def _frequent_sequence(words: pa.Scalar, sequence: pa.Scalar, frequent: np.ndarr
     return hashes, numbers[np.append(True, ~doubled)]
 
 
-def _pair_counts(shards: DataFrame, frequent) -> DataFrame:
-    """(key, times): how often each pair of frequent words occurs in a shard."""
+def _levels(words: pa.Scalar, sequence: pa.Scalar, filters: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(phrases, hashes, counts) of a shard for two words, three and so on.
+
+    ``filters`` tell which words, pairs and longer phrases are frequent.  A
+    phrase appears when both phrases one word shorter in it are, and when it
+    is itself where that is known.
+    """
+    hashes, numbers = _frequent_sequence(words, sequence, filters[0].value)
+    index = PhraseIndex(numbers, len(filters) + 1)
+    index.words()
+    for size in range(2, len(filters) + 2):
+        index.extend_left()
+        index.keep(_marked(filters[size - 2].value, _phrase_hashes(hashes[index.phrases[:, :-1]])))
+        found = _phrase_hashes(hashes[index.phrases])
+        if size <= len(filters):
+            frequent = _marked(filters[size - 1].value, found)
+            index.keep(frequent)
+            found = found[frequent]
+        yield index.phrases, found, index.counts
+
+
+def _longest_counts(shards: DataFrame, filters: list) -> DataFrame:
+    """(key, times): how often each phrase one word longer than ``filters`` reach occurs in a shard."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, sequence in zip(batch.column("words"), batch.column("sequence")):
-                hashes, numbers = _frequent_sequence(words, sequence, frequent.value)
-                index = PhraseIndex(numbers, 2)
-                index.words()
-                pairs = hashes[index.extend_left()]
-                keys = _pair_hashes(pairs[:, 0], pairs[:, 1]).view(np.int64)
+                *_, (_, keys, counts) = _levels(words, sequence, filters)
                 for at in range(0, len(keys), 100_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000]), pa.array(index.counts[at : at + 100_000])], names=["key", "times"])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000].view(np.int64)), pa.array(counts[at : at + 100_000])], names=["key", "times"])
 
     return shards.select("words", "sequence").mapInArrow(counted, "key bigint, times bigint")
 
 
-def _phrase_counts(shards: DataFrame, frequent, pairs, longest: int) -> DataFrame:
-    """(lang, phrase, times) per shard, for phrases made of frequent pairs."""
+def _phrase_counts(shards: DataFrame, filters: list) -> DataFrame:
+    """(lang, phrase, times) per shard, for phrases of two words and more."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, sequence in zip(batch.column("lang").to_pylist(), batch.column("words"), batch.column("sequence")):
-                hashes, numbers = _frequent_sequence(words, sequence, frequent.value)
                 written = words.values
-                index = PhraseIndex(numbers, longest)
-                index.words()
-                for _ in range(longest - 1):
-                    found = index.extend_left()
-                    index.keep(_marked(pairs.value, _pair_hashes(hashes[found[:, 0]], hashes[found[:, 1]])))
-                    for at in range(0, len(index.phrases), 20_000):
-                        part = index.phrases[at : at + 20_000] - 1
-                        phrases = [" ".join(phrase) for phrase in zip(*(written.take(pa.array(column)).to_pylist() for column in part.T))]
-                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(index.counts[at : at + 20_000])], names=["lang", "phrase", "times"])
+                for found, _, counts in _levels(words, sequence, filters):
+                    for at in range(0, len(found), 20_000):
+                        columns = (written.take(pa.array(column)).to_pylist() for column in (found[at : at + 20_000] - 1).T)
+                        phrases = [" ".join(phrase) for phrase in zip(*columns)]
+                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(counts[at : at + 20_000])], names=["lang", "phrase", "times"])
 
     return shards.select("lang", "words", "sequence").mapInArrow(counted, "lang string, phrase string, times bigint")
 
@@ -243,10 +259,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     sizes = shards.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
     each = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
     words = pinned(each.groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("times")).where(F.col("times") >= least))
-    frequent = _filter(words.select(F.xxhash64("phrase").alias("key")))
+    filters = [_filter(words.select(F.xxhash64("phrase").alias("key")))]
+    often = lambda counts, *keys: counts.groupBy(*keys).agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     with small_batches(spark):
-        pairs = _filter(_pair_counts(shards, frequent).groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
-        phrases = _phrase_counts(shards, frequent, pairs, longest).groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+        while len(filters) < longest - 1:
+            filters.append(_filter(often(_longest_counts(shards, filters), "key")))
+        phrases = often(_phrase_counts(shards, filters), "lang", "phrase")
         phrases = pinned(phrases)
     return words.unionByName(phrases).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times"), sizes
 
