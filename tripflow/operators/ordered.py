@@ -20,27 +20,27 @@ from pyspark.sql import functions as F
 from tripflow.session import pinned
 
 BLOCK_ROWS = 1_000_000
-_BLOCK, _POSITION = "_block", "_position"
-_BEFORE = Window.unboundedPreceding, -1
+BLOCK, POSITION = "_block", "_position"
+BEFORE = Window.unboundedPreceding, -1
 
 
-def _blocks(df: DataFrame, order_cols, blocks: int | None) -> DataFrame:
+def sorted_blocks(df: DataFrame, order_cols, blocks: int | None) -> DataFrame:
     """Rows with the number of their block and their position in it, from 0."""
     blocks = blocks or max(1, -(-df.count() // BLOCK_ROWS))
     ranged = df.repartitionByRange(blocks, *order_cols).sortWithinPartitions(*order_cols)
     # The id holds the partition above bit 33 and the row's position below.
     placed = pinned(ranged.withColumn("_id", F.monotonically_increasing_id()))
-    return placed.select(*df.columns, F.shiftright("_id", 33).alias(_BLOCK), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias(_POSITION))
+    return placed.select(*df.columns, F.shiftright("_id", 33).alias(BLOCK), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias(POSITION))
 
 
 def global_sequence(df: DataFrame, order_cols, seq_col: str = "seq", blocks: int | None = None) -> DataFrame:
     """Number rows 1..n along ``order_cols`` (which must be a total order)."""
-    ranged = _blocks(df, order_cols, blocks)
-    sizes = ranged.groupBy(_BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = sorted_blocks(df, order_cols, blocks)
+    sizes = ranged.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_n"))
     # One row per block: bounded by the block count, safe to broadcast.
-    bases = sizes.select(_BLOCK, F.coalesce(F.sum("_n").over(Window.orderBy(_BLOCK).rowsBetween(*_BEFORE)), F.lit(0)).alias("_base"))
-    numbered = ranged.join(F.broadcast(bases), _BLOCK)
-    return numbered.select(*df.columns, (F.col("_base") + F.col(_POSITION) + 1).alias(seq_col))
+    bases = sizes.select(BLOCK, F.coalesce(F.sum("_n").over(Window.orderBy(BLOCK).rowsBetween(*BEFORE)), F.lit(0)).alias("_base"))
+    numbered = ranged.join(F.broadcast(bases), BLOCK)
+    return numbered.select(*df.columns, (F.col("_base") + F.col(POSITION) + 1).alias(seq_col))
 
 
 def max_before(
@@ -48,9 +48,9 @@ def max_before(
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over rows strictly earlier
     in the order (null for the first row)."""
-    ranged = _blocks(df, order_cols, blocks)
-    tops = ranged.groupBy(_BLOCK).agg(F.max(value_col).alias("_top"))
-    carries = tops.select(_BLOCK, F.max("_top").over(Window.orderBy(_BLOCK).rowsBetween(*_BEFORE)).alias("_carry"))
-    inside = Window.partitionBy(_BLOCK).orderBy(_POSITION).rowsBetween(*_BEFORE)
-    scanned = ranged.join(F.broadcast(carries), _BLOCK)
+    ranged = sorted_blocks(df, order_cols, blocks)
+    tops = ranged.groupBy(BLOCK).agg(F.max(value_col).alias("_top"))
+    carries = tops.select(BLOCK, F.max("_top").over(Window.orderBy(BLOCK).rowsBetween(*BEFORE)).alias("_carry"))
+    inside = Window.partitionBy(BLOCK).orderBy(POSITION).rowsBetween(*BEFORE)
+    scanned = ranged.join(F.broadcast(carries), BLOCK)
     return scanned.select(*df.columns, F.greatest(F.max(value_col).over(inside), F.col("_carry")).alias(out_col))

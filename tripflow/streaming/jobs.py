@@ -133,7 +133,7 @@ def _file_sink(frame: DataFrame, path: str, checkpoint: str, trigger: dict, part
         return writer.trigger(**trigger).start(path)
 
 
-def _start_batches(writer, deliver: Callable[[DataFrame, int, str], None], trigger: dict) -> StreamingQuery:
+def start_batches(writer, deliver: Callable[[DataFrame, int, str], None], trigger: dict) -> StreamingQuery:
     """Start a stream that hands each micro-batch to ``deliver(batch, epoch, run)``.
 
     ``run`` is the query id kept in the checkpoint: the same after a restart,
@@ -151,7 +151,7 @@ def _index_sink(frame: DataFrame, index, index_name: str, checkpoint: str, trigg
 
     writer = frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     with state_partitions(frame.sparkSession, partitions):
-        return _start_batches(writer, deliver, trigger)
+        return start_batches(writer, deliver, trigger)
 
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -259,5 +259,5 @@ def start_feed_landing(
             on_batch(epoch)
 
     writer = classified.writeStream.option("checkpointLocation", checkpoint)
-    return _start_batches(writer, land, trigger)
+    return start_batches(writer, land, trigger)
 
