@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.operators import flows, partials
+from tripflow.operators import flows, partials, windows
 from tripflow.params import MEASURES
 from tripflow.plans import archive, feed, trips
 
@@ -32,6 +32,16 @@ def test_sliding_sums_are_window_hours_times_hourly_sums(spark, folder):
     assert slid[0] == 4 * hourly[0] and slid[1] == 4 * hourly[1]
 
 
+@pytest.mark.parametrize("hours", [1, 4, 168])
+def test_stretches_unfold_to_the_sliding_windows(spark, folder, hours):
+    people = ("arriving_people_count", "departing_people_count")
+    hourly = trips.hourly_flows(spark, folder)
+    each = F.explode(F.expr("sequence(start, until - INTERVAL 1 HOUR, INTERVAL 1 HOUR)")).alias("start")
+    got = windows.sliding_stretches(hourly, hours, people).select("borough", each, *people)
+    want = windows.sliding_imbalance(hourly, hours).select(*got.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_merging_subsets_first_gives_the_same_rows(spark, folder):
     raw = spark.read.parquet(f"{folder}/flow_partials.parquet")
     whole = partials.merge_partials(raw).drop("partials")

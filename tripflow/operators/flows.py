@@ -102,3 +102,25 @@ def merge_flows(*partials: DataFrame, keys=("borough", "day", "hour")) -> DataFr
     for more in partials[1:]:
         stacked = stacked.unionByName(more)
     return stacked.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+
+
+def flow_additions(events: DataFrame) -> DataFrame:
+    """What each publish day's events add to the hourly flows."""
+    return hourly_flows(events.withColumn("publish_day", F.to_date("published_at")), keys=("borough", "publish_day"))
+
+
+def flow_versions(additions: DataFrame) -> DataFrame:
+    """Every version of each hourly flow, with the days it holds from and up to.
+
+    ``valid_to`` is the day the next version begins, null for the current one.
+    A version appears for each day that adds events, even if no measure changes.
+    """
+    order = Window.partitionBy("borough", "hour_start").orderBy("publish_day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return additions.select(
+        "borough",
+        "hour_start",
+        F.col("publish_day").alias("valid_from"),
+        F.lead("publish_day").over(order).alias("valid_to"),
+        *[F.sum(m).over(so_far).cast("bigint").alias(m) for m in MEASURES],
+    )

@@ -104,3 +104,29 @@ def late_repair(state_docs: DataFrame, lateness: DataFrame) -> DataFrame:
     joined = docs.join(first, ["borough", "d"])
     kept = joined.where(F.col("day") >= F.col("first_affected"))
     return kept.select(*state_docs.columns)
+
+
+# Sketch size: ranks are off by less than 0.001 in practice, at some 70 KB a summary.
+DELAY_SKETCH_K = 4000
+
+
+def delay_summaries(events: DataFrame) -> DataFrame:
+    """One row per borough and publish day: ``events`` and a mergeable sketch of their delays."""
+    publish_day = F.to_date("published_at").alias("publish_day")
+    return publish_delays(events).groupBy("borough", publish_day).agg(
+        F.count(F.lit(1)).alias("events"), F.kll_sketch_agg_bigint("delay_ms", F.lit(DELAY_SKETCH_K)).alias("delays")
+    )
+
+
+def delay_trend(summaries: DataFrame, days: int = 7, probabilities=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Delay quantiles over the ``days`` days up to each day that has a summary.
+
+    Each summary is handed to the days whose range holds it and merged there;
+    events aren't read again.
+    """
+    ahead = F.posexplode(F.sequence(F.col("publish_day"), F.date_add("publish_day", days - 1))).alias("ahead", "day")
+    merged = summaries.select("borough", "events", "delays", ahead).groupBy("borough", F.col("day").alias("publish_day")).agg(
+        F.min("ahead").alias("ahead"), F.sum("events").cast("bigint").alias("events"), F.kll_merge_agg_bigint("delays", F.lit(DELAY_SKETCH_K)).alias("delays")
+    )
+    at = lambda q: F.struct(F.lit(float(q)).alias("q"), F.col("events"), F.kll_sketch_get_quantile_bigint("delays", F.lit(float(q))).alias("delay_at_q"))
+    return merged.where("ahead = 0").select("borough", "publish_day", F.inline(F.array(*[at(q) for q in probabilities])))

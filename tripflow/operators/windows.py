@@ -8,7 +8,7 @@ times the small hourly table rather than D times the event stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,26 @@ def sliding_imbalance(hourly: DataFrame, window_hours: int, time_col: str = "hou
     )
 
 
+def sliding_stretches(hourly: DataFrame, window_hours: int | Column, measures, keys=("borough",)) -> DataFrame:
+    """Sums of ``measures`` over sliding windows, one row per stretch of equal windows.
+
+    An hourly row joins the sum at the first window that reaches it and leaves
+    after the last, so the cost doesn't grow with the window's length.  The
+    windows of a stretch start on each hour from ``start`` to before ``until``
+    and all hold at least one hourly row.  ``window_hours`` may be a column.
+    """
+    hours = window_hours if isinstance(window_hours, Column) else F.lit(window_hours)
+    change = lambda at, sign: F.struct(at.alias("start"), F.lit(sign).alias("sign"))
+    joins = F.col("hour_start") - F.make_dt_interval(hours=hours - 1)
+    leaves = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    changes = hourly.select(*keys, *measures, F.inline(F.array(change(joins, 1), change(leaves, -1))))
+    steps = changes.groupBy(*keys, "start").agg(F.sum("sign").alias("_rows"), *[F.sum(F.col(m) * F.col("sign")).alias(m) for m in measures])
+    order = Window.partitionBy(*keys).orderBy("start")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [F.sum(m).over(so_far).cast("bigint").alias(m) for m in measures]
+    return steps.select(*keys, "start", F.lead("start").over(order).alias("until"), F.sum("_rows").over(so_far).alias("_rows"), *sums).where("_rows > 0").drop("_rows")
+
+
 def outflow_anomalies(windows: DataFrame, threshold: int) -> DataFrame:
     """Windows whose signed outflow ``diff`` is strictly greater than ``threshold``."""
     return windows.where(F.col("diff") > threshold)
@@ -120,3 +140,52 @@ def borough_day_summary(daily: DataFrame, windows: DataFrame, threshold: int) ->
         F.coalesce("alert_windows", F.lit(0)).cast("bigint").alias("alert_windows"),
         F.col("max_diff"),
     )
+
+
+def alert_backtest(classed: DataFrame, delays_s, window_hours, thresholds) -> DataFrame:
+    """True, missed and false alerts under every combination of settings.
+
+    ``classed`` has hourly rows with ``passed``, the number of ``delays_s``
+    (ascending) under which their events are late, ``events`` and ``diff``.  A
+    window is a true alert when all its events exceed the threshold, and a
+    published one when those that aren't late do.
+    """
+    options = lambda name, values: F.explode(F.array(*[F.lit(v) for v in values])).alias(name)
+    by_delay = classed.select("*", F.posexplode(F.array(*[F.lit(d).cast("bigint") for d in delays_s])).alias("place", "delay_s"))
+    late = F.col("passed") > F.col("place")
+    hourly = by_delay.groupBy("borough", "hour_start", "delay_s").agg(
+        F.sum("diff").alias("all_people"), F.sum(F.when(~late, F.col("diff")).otherwise(0)).alias("seen_people")
+    )
+    late_events = by_delay.groupBy("delay_s").agg(F.sum(F.when(late, F.col("events")).otherwise(0)).alias("late_events"))
+    stretches = sliding_stretches(hourly.select("*", options("window_hours", window_hours)), F.col("window_hours"), ("all_people", "seen_people"), ("borough", "delay_s", "window_hours"))
+    judged = stretches.select("*", options("threshold", thresholds))
+    true, published = F.col("all_people") > F.col("threshold"), F.col("seen_people") > F.col("threshold")
+    starts = ((F.unix_seconds("until") - F.unix_seconds("start")) / 3600).cast("bigint")
+    windows = lambda which: F.sum(F.when(which, starts).otherwise(0))
+    setting = ["window_hours", "threshold", "delay_s"]
+    counted = judged.groupBy(*setting).agg(windows(true).alias("true_alerts"), windows(true & ~published).alias("missed_alerts"), windows(~true & published).alias("false_alerts"))
+
+    # Every setting has a row, also where the feed has no event.
+    settings = classed.sparkSession.range(1).select(options("window_hours", window_hours))
+    settings = settings.select("*", options("threshold", thresholds)).withColumn("threshold", F.col("threshold").cast("bigint"))
+    settings = settings.select("*", options("delay_s", delays_s)).withColumn("delay_s", F.col("delay_s").cast("bigint"))
+    counts = ["late_events", "true_alerts", "missed_alerts", "false_alerts"]
+    return settings.join(late_events, "delay_s", "left").join(counted, setting, "left").select(*setting, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def episode_destinations(episodes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Trips and people of each outflow episode by borough and hour of arrival.
+
+    ``trips`` has the ``departure`` and ``arrival`` of each trip.  Windows
+    begin and end on whole hours, so an episode holds a trip exactly when it
+    holds the hour of its departure: trips are counted by hours first and meet
+    the episodes on equal hours.
+    """
+    hour = lambda end: F.date_trunc("hour", f"{end}.ts")
+    moves = trips.groupBy(
+        F.col("departure.borough").alias("borough"), hour("departure").alias("left_in"), F.col("arrival.borough").alias("to_borough"), hour("arrival").alias("arrival_hour")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("departure.passenger_count").cast("bigint").alias("people"))
+    hours = F.explode(F.expr("sequence(first_start, last_stop - INTERVAL 1 HOUR, INTERVAL 1 HOUR)"))
+    joined = episodes.select("borough", "first_start", "last_stop", hours.alias("left_in")).join(moves, ["borough", "left_in"])
+    keys = ["borough", "first_start", "last_stop", "to_borough", "arrival_hour"]
+    return joined.groupBy(*keys).agg(F.sum("trips").cast("bigint").alias("trips"), F.sum("people").cast("bigint").alias("people"))

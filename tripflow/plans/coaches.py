@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import cleanse, flows, quality, windows
+from tripflow.operators import cleanse, flows, quality, trip_ends, windows
 from tripflow.params import ANOMALY_INDEX, DEFAULT, STATE_INDEX, FlowParams
 from tripflow.plans.feed import kept_events
 from tripflow.plans.trips import zones
@@ -44,6 +44,34 @@ def late_repair_anomalies(spark: SparkSession, folder: str, params: FlowParams =
     )
 
 
+def alert_settings_backtest(
+    spark: SparkSession,
+    folder: str,
+    params: FlowParams = DEFAULT,
+    window_hours=(1, 2, 4, 8, 24, 168),
+    thresholds=(1000, 2500, 5000, 10000),
+    delays_s=(6, 60, 600, 3600, 14400),
+) -> DataFrame:
+    """Right, missed and false alerts under many settings, to choose those of the streaming job."""
+    order = ("published_at", "topic_partition", "record_offset")
+    events = kept_events(coach_events(spark, folder, params), "topic_partition")
+    marked = quality.marked_late(events, params.with_(watermark_delay_ms=0), order)
+    delays = sorted(delays_s)
+    passed = sum((F.coalesce(F.col("over_ms") >= d * 1000, F.lit(False)).cast("int") for d in delays), F.lit(0))
+    hourly = flows.hourly_flows(marked.withColumn("passed", passed), keys=("borough", "passed"))
+    counts = marked.groupBy("borough", "hour_start", passed.alias("passed")).agg(F.count(F.lit(1)).alias("events"))
+    diff = (F.col("departing_people_count") - F.col("arriving_people_count")).alias("diff")
+    classed = pinned(hourly.select("borough", "hour_start", "passed", diff).join(counts, ["borough", "hour_start", "passed"]))
+    return windows.alert_backtest(classed, delays, window_hours, thresholds)
+
+
+def alert_destinations(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Where the crowd behind each outflow episode goes, and when it arrives."""
+    events = pinned(coach_events(spark, folder, params).select("trip_id", "start_stop", "ts", "location_id", "passenger_count", "borough"))
+    alerts = windows.outflow_anomalies(windows.sliding_imbalance(flows.hourly_flows(events), params.window_hours), params.threshold)
+    return windows.episode_destinations(windows.anomaly_episodes(alerts), trip_ends.paired_trips(events))
+
+
 def search_documents(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
     """State and anomaly documents of the coach feed, each with the index it belongs in."""
     # One row per borough and hour, small at any input size.

@@ -45,3 +45,47 @@ SELECT 'anomaly|' || borough || '|' || strftime(s, '%Y-%m-%dT%H:%M:%S.%gZ') || '
 FROM counted
 WHERE (arriving <> seen_arriving OR departing <> seen_departing)
   AND (departing - arriving > 5000 OR seen_departing - seen_arriving > 5000)"""
+
+ALERT_SETTINGS_BACKTEST_SQL = _with(
+    ZONES_CTE, classified_cte("coach_lines", "topic_partition * 1000000000000 + record_offset")
+) + """,
+marked AS (
+  SELECT borough, date_trunc('hour', uts) AS h,
+         CASE start_stop WHEN 0 THEN passenger_count WHEN 1 THEN -passenger_count ELSE 0 END AS people,
+         max(uts) OVER (ORDER BY published_at, record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM accepted
+),
+judged AS (
+  SELECT borough, h, delay_s, count(*) AS events, sum(people) AS people,
+         coalesce(seen - to_seconds(delay_s) >= h + INTERVAL 1 HOUR, false) AS late
+  FROM marked, (SELECT unnest([6, 60, 600, 3600, 14400]) AS delay_s) GROUP BY ALL
+),
+slid AS (
+  SELECT borough, delay_s, window_hours, h - to_hours(k) AS s, sum(people) AS diff,
+         sum(CASE WHEN late THEN 0 ELSE people END) AS seen_diff
+  FROM judged, (SELECT unnest([1, 2, 4, 8, 24, 168]) AS window_hours), (SELECT unnest(range(168)) AS k)
+  WHERE k < window_hours GROUP BY ALL
+),
+late_events AS (SELECT delay_s, sum(CASE WHEN late THEN events ELSE 0 END) AS late_events FROM judged GROUP BY ALL)
+SELECT CAST(window_hours AS INTEGER) AS window_hours, CAST(threshold AS BIGINT) AS threshold, CAST(delay_s AS BIGINT) AS delay_s,
+       CAST(any_value(late_events) AS BIGINT) AS late_events, count_if(diff > threshold)::BIGINT AS true_alerts,
+       count_if(diff > threshold AND seen_diff <= threshold)::BIGINT AS missed_alerts,
+       count_if(diff <= threshold AND seen_diff > threshold)::BIGINT AS false_alerts
+FROM slid JOIN late_events USING (delay_s), (SELECT unnest([1000, 2500, 5000, 10000]) AS threshold)
+GROUP BY window_hours, threshold, delay_s"""
+
+ALERT_DESTINATIONS_SQL = _with(ZONES_CTE, classified_cte("coach_lines"), hourly_cte(), sliding_cte()) + """,
+alerts AS (
+  SELECT *, epoch(start) // 3600 - row_number() OVER (PARTITION BY borough ORDER BY start) AS island
+  FROM sliding WHERE diff > 5000
+),
+episodes AS (SELECT borough, min(start) AS first_start, max(stop) AS last_stop FROM alerts GROUP BY borough, island),
+ends AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id, start_stop ORDER BY ts, location_id, passenger_count) AS n
+  FROM valid WHERE start_stop IN (0, 1)
+)
+SELECT e.borough, e.first_start, e.last_stop, a.borough AS to_borough, date_trunc('hour', a.uts) AT TIME ZONE 'UTC' AS arrival_hour,
+       CAST(count(*) AS BIGINT) AS trips, CAST(sum(d.passenger_count) AS BIGINT) AS people
+FROM episodes e JOIN ends d ON d.borough = e.borough AND d.ts >= e.first_start AND d.ts < e.last_stop AND d.start_stop = 0 AND d.n = 1
+JOIN ends a ON a.trip_id = d.trip_id AND a.start_stop = 1 AND a.n = 1 AND a.ts >= d.ts
+GROUP BY ALL"""

@@ -18,6 +18,7 @@ from tripflow.session import pinned
 from tripflow.sinks import documents
 from tripflow.sources.feed import decode_feed
 from tripflow.sources.tables import read_table
+from tripflow.sources.zones import zone_scan
 from tripflow.functions.text import record_key
 
 
@@ -134,3 +135,33 @@ def late_repair_documents(spark: SparkSession, folder: str, params: FlowParams =
     events = kept_events(accepted_events(spark, folder, params))
     return quality.late_repair(borough_state_from_events(events), quality.watermark_lateness(events, params))
 
+
+def delay_quantile_trend(spark: SparkSession, folder: str, params: FlowParams = DEFAULT, days: int = 7) -> DataFrame:
+    """Delay quantiles over every trailing week, to see when the watermark delay no longer fits."""
+    # One row per borough and day, small at any input size.
+    return quality.delay_trend(pinned(quality.delay_summaries(accepted_events(spark, folder, params))), days)
+
+
+def flow_versions(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Every version of each hourly flow as publish days were loaded."""
+    return flows.flow_versions(flows.flow_additions(accepted_events(spark, folder, params)))
+
+
+def zone_correction_restatement(spark: SparkSession, folder: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """State documents that the zone lookup's corrections change, add or remove.
+
+    Both lookups hold the same location keys, so the same records pass the
+    checks.  They are counted by location once; each lookup then adds the
+    small hourly rows of its boroughs.
+    """
+    scanned = zone_scan(read_table(spark, folder, "zone_lines"))
+    before = scanned.groupBy("location_key").agg(F.min_by("borough", "line_no").alias("borough"))
+    after = zones(spark, folder).select("location_key", "borough")
+    events = accepted_events(spark, folder, params).withColumnRenamed("location_text", "location_key")
+    hourly = pinned(flows.hourly_flows(events, keys=("location_key",)))
+
+    def state(lookup: DataFrame) -> DataFrame:
+        by_borough = flows.merge_flows(hourly.join(lookup, "location_key"), keys=("borough", "day", "hour", "hour_start"))
+        return documents.state_documents(flows.running_totals(by_borough), with_document=False)
+
+    return documents.restatement(state(before), state(after))

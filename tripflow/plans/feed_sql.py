@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from tripflow.params import MEASURES
 from tripflow.plans.trips_sql import (
     ANOMALY_DOC_SELECT,
     RUNNING_CTE,
     STATE_DOC_SELECT,
     ZONES_CTE,
     _with,
+    flow_measures,
     hourly_cte,
     sliding_cte,
 )
@@ -151,3 +153,33 @@ first_affected AS (
 docs AS (""" + STATE_DOC_SELECT + """ FROM running)
 SELECT docs.* FROM docs JOIN first_affected f
   ON docs.borough = f.borough AND CAST(docs.day AT TIME ZONE 'UTC' AS DATE) = f.d AND docs.day >= f.first_hour"""
+
+FLOW_VERSIONS_SQL = _with(ZONES_CTE, classified_cte()) + f""",
+added AS (
+  SELECT borough, date_trunc('hour', uts) AT TIME ZONE 'UTC' AS hour_start,
+         CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS valid_from,{flow_measures()}
+  FROM accepted GROUP BY ALL
+)
+SELECT borough, hour_start, valid_from, lead(valid_from) OVER w AS valid_to, {", ".join(f"CAST(sum({m}) OVER w AS BIGINT) AS {m}" for m in MEASURES)}
+FROM added WINDOW w AS (PARTITION BY borough, hour_start ORDER BY valid_from)"""
+
+# State documents under the first and under the last line of each location key.
+ZONE_CORRECTION_RESTATEMENT_SQL = _with(ZONES_CTE, classified_cte()) + f""",
+lookups AS (
+  SELECT location_key, 'before' AS side, arg_min(borough, line_no) AS borough FROM zone_rows GROUP BY location_key
+  UNION ALL SELECT location_key, 'after', borough FROM zones
+),
+flows AS (
+  SELECT side, l.borough, date_trunc('hour', uts) AS h,{flow_measures()}
+  FROM accepted a JOIN lookups l ON a.tok[4] = l.location_key GROUP BY ALL
+),
+docs AS (
+  SELECT side, 'state|' || borough || '|' || strftime(h, '%Y-%m-%dT%H:%M:%S.%gZ') AS doc_id, borough, h AT TIME ZONE 'UTC' AS day,
+         {", ".join(f"CAST(sum({m}) OVER w AS BIGINT) AS {m}" for m in MEASURES)}
+  FROM flows WINDOW w AS (PARTITION BY side, borough, CAST(h AS DATE) ORDER BY h)
+),
+a AS (SELECT * FROM docs WHERE side = 'after'), b AS (SELECT * FROM docs WHERE side = 'before')
+SELECT doc_id, CASE WHEN a.side IS NULL THEN 'delete' ELSE 'index' END AS action, coalesce(a.borough, b.borough) AS borough,
+       coalesce(a.day, b.day) AS day, {", ".join(f"a.{m}" for m in MEASURES)}
+FROM a FULL JOIN b USING (doc_id)
+WHERE ({", ".join(f"a.{m}" for m in MEASURES)}) IS DISTINCT FROM ({", ".join(f"b.{m}" for m in MEASURES)})"""

@@ -7,14 +7,16 @@ keyed by doc_id, so re-running a job overwrites its documents.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators import cleanse, flows, quality
 from tripflow.operators import index as index_ops
 from tripflow.params import ANOMALY_INDEX, DEFAULT, MEASURES, STATE_INDEX, FlowParams
-from tripflow.plans import archive, coaches, feed, index, partials
+from tripflow.plans import archive, coaches, feed, index, partials, trips
 from tripflow.sinks import documents
 from tripflow.sinks.tables import append_new, upsert_by_key
 from tripflow.sinks.topic import SegmentTopic
@@ -84,6 +86,34 @@ def publish_alert_repairs(spark: SparkSession, folder: str, index_writer, params
     return docs
 
 
+def publish_zone_corrections(spark: SparkSession, folder: str, index_writer, params: FlowParams = DEFAULT, epoch=None):
+    """Re-send the state documents that corrections to the zone lookup change, and withdraw those without events."""
+    docs = _with_state_json(feed.zone_correction_restatement(spark, folder, params))
+    index_writer.write(docs, STATE_INDEX, _epoch(epoch))
+    return docs
+
+
+def _load_day(spark: SparkSession, folder: str, day: dt.date, path: str, summary, params: FlowParams) -> None:
+    """Write ``summary`` of the events published on ``day`` as that day's part of the table at ``path``."""
+    begin = F.to_timestamp(F.lit(day.isoformat()))
+    lines = feed.feed(spark, folder).where((F.col("published_at") >= begin) & (F.col("published_at") < begin + F.expr("INTERVAL 24 HOURS")))
+    events = cleanse.accepted(cleanse.classify_feed(lines, trips.zones(spark, folder), params))
+    summary(events).drop("publish_day").write.mode("overwrite").parquet(f"{path}/publish_day={day.isoformat()}")
+
+
+def load_flow_day(spark: SparkSession, folder: str, day: dt.date, path: str, params: FlowParams = DEFAULT) -> None:
+    """Add one publish day to a version table of hourly flows; loading it again changes nothing.
+
+    The table keeps what each day adds.  ``flows.flow_versions`` gives its versions.
+    """
+    _load_day(spark, folder, day, path, flows.flow_additions, params)
+
+
+def load_delay_day(spark: SparkSession, folder: str, day: dt.date, path: str, params: FlowParams = DEFAULT) -> None:
+    """Store one publish day's delay summaries, from which ``quality.delay_trend`` answers any range of days."""
+    _load_day(spark, folder, day, path, quality.delay_summaries, params)
+
+
 def merge_into_state_index(spark: SparkSession, folder: str, index_writer, params: FlowParams = DEFAULT, epoch=None):
     """Write the merged state documents (fresh over existing) back by doc_id."""
     merged = _with_state_json(index.state_index_upsert(spark, folder, params))

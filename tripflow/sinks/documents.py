@@ -67,3 +67,16 @@ def bulk_payloads(state_docs: DataFrame, anomaly_docs: DataFrame) -> DataFrame:
     """Bulk bodies for both indices, one document per request."""
     return bulk_bodies(state_docs, STATE_INDEX).unionByName(bulk_bodies(anomaly_docs, ANOMALY_INDEX))
 
+
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Actions that turn an index holding the state documents ``before`` into one holding ``after``.
+
+    Equal documents need none.  ``action`` is index for a new or changed
+    document and delete, with null counts, for one that is gone.
+    """
+    old = before.select("doc_id", F.struct("borough", "day", *MEASURES).alias("old"))
+    new = after.select("doc_id", F.struct("borough", "day", *MEASURES).alias("new"))
+    changed = old.join(new, "doc_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    action = F.when(F.col("new").isNull(), "delete").otherwise("index").alias("action")
+    own = [F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in ("borough", "day")]
+    return changed.select("doc_id", action, *own, *[F.col(f"new.{m}").alias(m) for m in MEASURES])
