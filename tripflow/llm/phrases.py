@@ -22,6 +22,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -224,9 +225,9 @@ def _phrase_counts(shards: DataFrame, filters: list) -> DataFrame:
                 written = words.values
                 for found, _, counts in _levels(words, sequence, filters):
                     for at in range(0, len(found), 20_000):
-                        columns = (written.take(pa.array(column)).to_pylist() for column in (found[at : at + 20_000] - 1).T)
-                        phrases = [" ".join(phrase) for phrase in zip(*columns)]
-                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(counts[at : at + 20_000])], names=["lang", "phrase", "times"])
+                        columns = [written.take(pa.array(column)) for column in (found[at : at + 20_000] - 1).T]
+                        phrases = pc.binary_join_element_wise(*columns, " ")
+                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(counts[at : at + 20_000])], names=["lang", "phrase", "times"])
 
     return shards.select("lang", "words", "sequence").mapInArrow(counted, "lang string, phrase string, times bigint")
 
