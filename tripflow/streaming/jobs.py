@@ -145,7 +145,7 @@ def start_batches(writer, deliver: Callable[[DataFrame, int, str], None], trigge
     return query
 
 
-def _index_sink(frame: DataFrame, index, index_name: str, checkpoint: str, trigger: dict, partitions) -> StreamingQuery:
+def start_index_delivery(frame: DataFrame, index, index_name: str, checkpoint: str, trigger: dict, partitions) -> StreamingQuery:
     def deliver(batch: DataFrame, epoch: int, run: str) -> None:
         index.write(batch, index_name, epoch, run)
 
@@ -181,13 +181,13 @@ def start_late_drop_counts(lines, zones, path, checkpoint, params=DEFAULT, trigg
 def start_borough_state(lines, zones, index, checkpoint, params=DEFAULT, trigger=AVAILABLE_NOW, partitions=STATE_PARTITIONS) -> StreamingQuery:
     """Q1: running borough state documents into the state index."""
     docs = state_documents(running_totals_stream(hourly_stream(lines, zones, params)))
-    return _index_sink(docs, index, STATE_INDEX, checkpoint, trigger, partitions)
+    return start_index_delivery(docs, index, STATE_INDEX, checkpoint, trigger, partitions)
 
 
 def start_outflow_anomalies(lines, zones, index, checkpoint, params=DEFAULT, trigger=AVAILABLE_NOW, partitions=STATE_PARTITIONS) -> StreamingQuery:
     """Q2: outflow anomaly documents into the anomaly index."""
     alerts = outflow_anomalies(sliding_stream(hourly_stream(lines, zones, params), params), params.threshold)
-    return _index_sink(anomaly_documents(alerts), index, ANOMALY_INDEX, checkpoint, trigger, partitions)
+    return start_index_delivery(anomaly_documents(alerts), index, ANOMALY_INDEX, checkpoint, trigger, partitions)
 
 
 def start_dual_output(
