@@ -29,7 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and context.master.startswith("local"):
+        # Executors of local-cluster[...] may not share a folder.
+        if not root and (context.master == "local" or context.master.startswith("local[")):
             root = tempfile.mkdtemp(prefix="run-")
         if not root:
             raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
