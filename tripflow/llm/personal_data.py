@@ -267,6 +267,11 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     return marked.withColumn("text", F.when(F.col("text").isNotNull(), redacted(text, F.col("_all_spans")))).drop("_strict_spans", "_all_spans")
 
 
+def count_of(kind: str, spans: Column) -> Column:
+    """How many of ``spans`` are of this kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("bigint")
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     names = F.array(*[F.lit(kind) for kind in KINDS])

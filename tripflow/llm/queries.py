@@ -29,10 +29,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every text: counts and a digest of the strict rules' spans, and all spans."""
     documents = read_table(spark, folder, "documents")
     found = personal_data.find(documents, personal_data.fit(documents))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-        for k, kind in enumerate(personal_data.KINDS)
-    ]
+    counts = [personal_data.count_of(kind, F.col("base")).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
 
 
