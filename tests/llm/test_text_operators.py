@@ -98,6 +98,17 @@ def test_personal_data_in_looser_formats(spark):
     assert [r.text for r in rows] == ["Please call <PHONE> soon.", "Please call <PHONE> soon.", "Or write to <EMAIL> soon.", "The order no 3999999998 left."]
 
 
+def test_personal_data_learns_from_all_documents(spark):
+    # Made-up people and orders among many texts without any number.
+    known = [f"Please call +{1 + n % 40} ({200 + n % 700}) 555-{1000 + 7 * n} soon." if n % 2 else f"The order no {3_000_000_000 + 7_919 * n} left." for n in range(600)]
+    docs = spark.createDataFrame([(text,) for text in known], "text string").select(F.lit(1).alias("doc_id"), "text")
+    plain = spark.range(60_000).select(F.lit(2).alias("doc_id"), F.lit("no numbers").alias("text"))
+    rounded = lambda tree: round(tree, 6) if isinstance(tree, float) else (*tree[:2], *map(rounded, tree[2:]))
+    alone, among = personal_data.fit(docs), personal_data.fit(docs.union(plain))
+    assert alone.thresholds and alone.thresholds == among.thresholds
+    assert [rounded(tree) for _, tree in alone.trees] == [rounded(tree) for _, tree in among.trees]
+
+
 def test_fingerprint_of_an_edited_text(docs):
     rows = fingerprints.fingerprint_edits(docs).collect()
     assert len(rows) == len(TEXTS)

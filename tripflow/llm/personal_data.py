@@ -6,10 +6,12 @@ further, overlapping spans in looser formats; boosted trees judge each
 proposal by its format and context, and a threshold calibrated for each kind
 selects the ones to add.
 
-The trees learn on a bounded sample in which every base span is rewritten in a
-looser format, its context kept: a proposal that meets a rewritten span is a
-positive, and any other number or address is a negative.  Fitted trees become
-column expressions, so finding spans needs neither a shuffle nor a row key.
+The trees learn on all documents, with every base span rewritten in a looser
+format, its context kept: a proposal that meets a rewritten span is a positive,
+and any other number or address is a negative.  Proposals have few distinct
+formats, so equal ones are counted and train as one weighted example.  Fitted
+trees become column expressions, so finding spans needs neither a shuffle nor a
+row key.
 """
 
 from __future__ import annotations
@@ -39,7 +41,6 @@ NUMBER_LIKE = r"(?<![0-9A-Za-z.+])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){8,18}(?![0
 ADDRESS_LIKE = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)++"
 PROPOSALS = [(["email"], ADDRESS_LIKE), (["ip", "card", "phone"], NUMBER_LIKE)]
 
-SAMPLE_DOCUMENTS = 20_000
 CONTEXT = 24
 PRECISION = 0.98
 _SPAN = "array<struct<kind:int,start:int,stop:int,found:string>>"
@@ -190,33 +191,34 @@ def _tree(lines: list[str], names: list[str]):
     return names[int(feature)], float(limit), low, _tree(lines, names)
 
 
-def fit(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
-    """Fit trees and thresholds on about ``documents`` documents, chosen by hash.
+def fit(docs: DataFrame, precision: float = PRECISION) -> SpanModel:
+    """Fit trees and thresholds on the proposals of all documents.
 
-    Half of the proposals train the trees.  On the other half, each kind gets
-    the lowest threshold from which ``precision`` of the accepted proposals
-    meet a rewritten base span.  Without enough examples nothing is ever added.
+    Half of the texts, chosen by hash, train the trees.  On the other half, each
+    kind gets the lowest threshold from which ``precision`` of the accepted
+    proposals meet a rewritten base span.  Without enough examples nothing is
+    ever added.
     """
     none = SpanModel([], {})
-    share = max(1, docs.count() // documents)
-    rows = texts(docs).where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    rows = rows.where(F.regexp_like("text", F.lit("[0-9]{3}|@|[(\\[]at[)\\]]"))).withColumn("base", base_spans(F.col("text")))
-    rows = rows.select(F.xxhash64("text").alias("source"), loosened(F.col("text"), F.col("base")).alias("loose"))
-    found = rows.select("source", F.explode(proposals(F.col("loose.text"), F.col("loose.spans"))).alias("p"))
-    found = pinned(found.select("source", F.col("p.known").cast("double").alias("label"), "p.kind", "p.features"))
+    # Every looser format holds a digit or an "at".
+    rows = texts(docs).where(F.regexp_like("text", F.lit("[0-9@]|[(\\[]at[)\\]]"))).withColumn("base", base_spans(F.col("text")))
+    rows = rows.select((F.xxhash64("text") % 2 == 0).alias("trains"), loosened(F.col("text"), F.col("base")).alias("loose"))
+    found = rows.select("trains", F.explode(proposals(F.col("loose.text"), F.col("loose.spans"))).alias("p"))
+    found = found.select("trains", F.col("p.known").cast("double").alias("label"), "p.kind", "p.features")
+    found = pinned(found.groupBy("trains", "label", "kind", "features").agg(F.count("*").alias("times")))
     names = found.schema["features"].dataType.names
-    table = VectorAssembler(inputCols=names, outputCol="inputs").transform(found.select("source", "label", *[F.col("features")[n].alias(n) for n in names]))
-    train = table.where("source % 2 = 0")
+    inputs = found.where("trains").select("label", F.col("times").cast("double").alias("weight"), *[F.col("features")[n].alias(n) for n in names])
+    train = VectorAssembler(inputCols=names, outputCol="inputs").transform(inputs)
     if len(train.select("label").distinct().take(2)) < 2:
         return none
-    model = GBTClassifier(featuresCol="inputs", labelCol="label", maxIter=10, maxDepth=3, seed=1).fit(train.coalesce(4))
+    model = GBTClassifier(featuresCol="inputs", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=1).fit(train.coalesce(4))
     trees = []
     for tree, weight in zip(model.trees, model.treeWeights):
         trees.append((weight, _tree(tree.toDebugString.splitlines()[1:], names)))
     fitted = SpanModel(trees, {})
-    scored = found.where("source % 2 != 0").select("kind", fitted.score(F.col("features")).alias("score"), "label")
+    scored = found.where("not trains").select("kind", fitted.score(F.col("features")).alias("score"), "label", "times")
     # Scores take few values, so this is a short table.
-    steps = scored.groupBy("kind", F.round("score", 3).alias("score")).agg(F.sum("label").alias("hits"), F.count("*").alias("rows")).orderBy("kind", F.desc("score")).collect()
+    steps = scored.groupBy("kind", F.round("score", 3).alias("score")).agg(F.sum(F.col("label") * F.col("times")).alias("hits"), F.sum("times").alias("rows")).orderBy("kind", F.desc("score")).collect()
     thresholds: dict[int, float] = {}
     seen: dict[int, list[float]] = {}
     for step in steps:
