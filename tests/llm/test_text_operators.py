@@ -183,3 +183,16 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     assert quality.where("(score >= 0.5) = (quality = 1)").count() >= 0.95 * test.count()
     toxic = toxicity.grade(docs, toxicity.fit(docs, train)).withColumnRenamed("toxic", "found").join(test, "doc_id")
     assert toxic.where("found = (toxic = 1)").count() >= 0.9 * test.count()
+
+
+def test_every_label_shapes_the_quality_model(spark):
+    # Made-up texts: sentences are good, lists of marks are bad.
+    made = lambda i: f"This is sentence {i} of a calm text.\nIt goes on for a while." if i % 2 else f"BUY | {i} | NOW!!!\n>>> {i} <<<"
+    docs = spark.createDataFrame([(i, made(i)) for i in range(200)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    model = line_quality.fit(docs, labels, 100)
+    scores = line_quality.score(docs, model).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores)
+    for half in (0, 1):
+        flipped = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half, 1 - F.col("quality")).otherwise(F.col("quality"))
+        assert not np.allclose(line_quality.fit(docs, labels.withColumn("quality", flipped), 100).weights, model.weights)

@@ -8,7 +8,8 @@ quality before calibration.
 
 Labels exist for documents only.  Training starts with the document's label
 on all its lines; then the good-looking lines of bad documents are relabelled
-and the field is fitted again.
+and the field is fitted again.  All labelled documents train, in blocks of
+bounded size side by side; the mean of the blocks' parameters is the model.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import texts
 
-SAMPLE_DOCUMENTS = 6_000
+BLOCK_DOCUMENTS = 6_000  # labelled documents that a task fits at once, up to twice as many
+BROADCAST_LABELS = 1_000_000
 TRAINING_LINES = 64  # longer documents train as several sequences
 TRAINING_SEQUENCES = 1_000  # judged at once
 CHUNK = 2_000_000  # characters judged at once
@@ -185,18 +187,20 @@ def fit_field(documents: list[str], good: np.ndarray, rounds: int = 3, steps: in
     return LineModel(weights, step, *map(float, calibration))
 
 
-def fit(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LineModel:
-    """Fit on about ``documents`` labelled documents, chosen by hash.
+def fit(docs: DataFrame, labels: DataFrame, block: int = BLOCK_DOCUMENTS) -> LineModel:
+    """Fit on all labelled documents, in blocks of about ``block`` chosen by hash.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows without either
-    are left out.  One task fits the field, so the texts stay on executors and
-    only the model comes back.  Without examples of both, every document
+    are left out.  Each task fits one block, so the texts stay on executors and
+    only parameters come back.  Without examples of both, every document
     scores 0.5 or more and counts as good.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    share = max(1, known.count() // documents)
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    sample = texts(docs).join(F.broadcast(known), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
+    count = known.count()
+    blocks = max(1, count // block)
+    examples = texts(docs).join(F.broadcast(known) if count <= BROADCAST_LABELS else known, "doc_id")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+    examples = examples.repartitionById(blocks, place).sortWithinPartitions("doc_id", "text")
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents_of, good = [], []
@@ -208,10 +212,10 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -
             numbers = [*model.weights, *model.step.ravel(), model.slope, model.offset]
             yield pa.RecordBatch.from_arrays([pa.array([numbers], pa.list_(pa.float64()))], names=["model"])
 
-    found = sample.mapInArrow(fitted, "model array<double>").first()
-    if found is None:
+    found = [row.model for row in examples.mapInArrow(fitted, "model array<double>").collect()]
+    if not found:
         return LineModel(np.zeros(3 * line_features([""])[0].shape[1]), np.zeros((2, 2)), 0.0, 0.0)
-    *weights, a, b, c, d, slope, offset = found.model
+    *weights, a, b, c, d, slope, offset = np.mean(found, axis=0).tolist()
     return LineModel(np.array(weights), np.array([[a, b], [c, d]]), slope, offset)
 
 
