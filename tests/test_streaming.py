@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import write_segments, zone_lines
+from tripflow.operators.cleanse import classify_feed
 from tripflow.params import DEFAULT
 from tripflow.plans import coaches, trips
 from tripflow.sinks.index import FolderIndex
@@ -134,6 +135,13 @@ def test_feed_landing_survives_restart(spark, zones, scratch):
     assert sorted((r.reason, r.line) for r in quarantine.collect()) == [("arity", "bad line"), ("header", "event_type,x")]
 
 
+def test_landing_holds_only_what_its_tables_keep(spark, zones):
+    feed = spark.createDataFrame([(0, SEGMENTS[0][0]), (1, "bad line"), (2, None)], "record_offset bigint, line string")
+    held = jobs.landing_rows(classify_feed(feed, zones))
+    assert not {"tokens", "location_text"} & set(held.columns)
+    assert {(r.record_offset, r.reason, r.line) for r in held.collect()} == {(0, None, None), (1, "arity", "bad line"), (2, "null", None)}
+
+
 def test_fresh_checkpoint_keeps_what_has_landed(spark, zones, scratch):
     for i in (0, 1):
         write_segments(f"{scratch}/feed{i}", SEGMENTS[i : i + 1], first_offset=50 * i)

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.operators.cleanse import classify_feed
+from tripflow.operators.cleanse import EVENT_COLUMNS, classify_feed
 from tripflow.operators.flows import hourly_rows, hourly_window_flows
 from tripflow.operators.windows import outflow_anomalies, sliding_imbalance
 from tripflow.params import ANOMALY_INDEX, DEFAULT, MEASURES, STATE_INDEX, FlowParams
@@ -223,6 +223,16 @@ def start_console_tap(frame: DataFrame, rows: int = 20, output_mode: str = "appe
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def landing_rows(classified: DataFrame, identity=("record_offset",)) -> DataFrame:
+    """What the event table and the quarantine keep of classified records.
+
+    A batch is held while both are written, so tokens and accepted lines,
+    which neither table has, are left out before.
+    """
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return classified.select(*identity, *EVENT_COLUMNS, "day", "borough", "is_marker", "reason", line)
+
+
 def start_feed_landing(
     lines: DataFrame,
     zones: DataFrame,
@@ -258,6 +268,6 @@ def start_feed_landing(
         if on_batch:
             on_batch(epoch)
 
-    writer = classified.writeStream.option("checkpointLocation", checkpoint)
+    writer = landing_rows(classified, identity).writeStream.option("checkpointLocation", checkpoint)
     return start_batches(writer, land, trigger)
 
