@@ -36,6 +36,7 @@ COVERED_PERCENT = 80
 SHARD_WORDS = 500_000
 BATCH_SHARDS = 4  # shards that a task holds at a time
 FILTER_BITS = 27  # the filter takes 2**27 bits, 16 MB
+BLOCK_BITS, REST_BITS = 10, 22  # of a hash: what deals phrases to tasks, and what tells them apart there
 SALTS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -203,17 +204,35 @@ def _levels(words: pa.Scalar, sequence: pa.Scalar, filters: list) -> Iterator[tu
         yield index.phrases, found, index.counts
 
 
+def _by_block(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """(block, times, rests): keys cut to 32 bits, those of one block and one count in a row."""
+    low = np.uint64((1 << REST_BITS) - 1)
+    block = keys >> np.uint64(REST_BITS) & np.uint64((1 << BLOCK_BITS) - 1)
+    order = np.sort(block << np.uint64(64 - BLOCK_BITS) | counts.astype(np.uint64) << np.uint64(REST_BITS) | keys & low)
+    group = order >> np.uint64(REST_BITS)
+    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    rests = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), pa.array((order & low).astype(np.int32)))
+    blocks, times = np.divmod(group[starts].astype(np.int64), 1 << (64 - BLOCK_BITS - REST_BITS))
+    return pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(times), rests], names=["block", "times", "rests"])
+
+
 def _longest_counts(shards: DataFrame, filters: list) -> DataFrame:
-    """(key, times): how often each phrase one word longer than ``filters`` reach occurs in a shard."""
+    """(block, rest, times): how often each phrase one word longer than ``filters`` reach occurs in a shard.
+
+    Block and rest are the last 32 bits of a phrase's hash.  Most phrases occur
+    once in a shard, so they are shuffled as lists of 4 bytes a phrase.  Phrases
+    that share these bits count as one, which can only make a filter keep more.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, sequence in zip(batch.column("words"), batch.column("sequence")):
-                *_, (_, keys, counts) = _levels(words, sequence, filters)
-                for at in range(0, len(keys), 100_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000].view(np.int64)), pa.array(counts[at : at + 100_000])], names=["key", "times"])
+            found = [list(_levels(*shard, filters))[-1][1:] for shard in zip(batch.column("words"), batch.column("sequence"))]
+            keys, counts = (np.concatenate(column) for column in zip(*found))
+            if len(keys):
+                yield _by_block(keys, counts)
 
-    return shards.select("words", "sequence").mapInArrow(counted, "key bigint, times bigint")
+    lists = shards.select("words", "sequence").mapInArrow(counted, "block bigint, times bigint, rests array<int>")
+    return lists.repartition("block").select("block", "times", F.explode("rests").alias("rest"))
 
 
 def _phrase_counts(shards: DataFrame, filters: list) -> DataFrame:
@@ -255,7 +274,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     """
     spark = docs.sparkSession
     folder = shared_folder(spark, "phrases")
-    word_shards(docs).write.parquet(folder)
+    word_shards(docs).write.option("compression", "zstd").parquet(folder)
     shards = spark.read.parquet(folder)
     sizes = shards.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
     each = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
@@ -264,7 +283,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     often = lambda counts, *keys: counts.groupBy(*keys).agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     with small_batches(spark):
         while len(filters) < longest - 1:
-            filters.append(_filter(often(_longest_counts(shards, filters), "key")))
+            found = often(_longest_counts(shards, filters), "block", "rest")
+            filters.append(_filter(found.select(F.shiftleft("block", REST_BITS).bitwiseOR(F.col("rest")).alias("key"))))
         phrases = often(_phrase_counts(shards, filters), "lang", "phrase")
         phrases = pinned(phrases)
     return words.unionByName(phrases).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times"), sizes
