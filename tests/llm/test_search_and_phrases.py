@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tripflow.llm import jaccard_join, near_copies, phrases, ranked_search
 
@@ -119,6 +122,23 @@ def test_phrases_equal_counting_all(docs, rows, monkeypatch, shard_words):
     assert sorted(tuple(r)[:8] for r in rows_found) == sorted(expected) and len(expected) > 50
 
 
+def test_each_place_leaves_a_shard_once_in_few_bytes(spark):
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"word{n}" for n in random.integers(0, 60, 200)) for _ in range(300)]  # made up for the test
+    shards = phrases.word_shards(spark.createDataFrame([("en", text) for text in texts], "lang string, text string").coalesce(1))
+    words = spark.createDataFrame([(f"word{n}",) for n in range(60)], "word string")
+    frequent = phrases._filter(words.select(F.xxhash64("word").alias("key")))
+    found = phrases._frequent_pairs(shards, frequent, 20)
+    expected = Counter(pair for text in texts for pair in pairwise(text.split(" ")))
+    assert found.count() == sum(times >= 20 for times in expected.values()) > 100
+
+    pairs = phrases._filter(phrases._frequent_pairs(shards, frequent, 1))
+    dealt = phrases._dealt_phrases(shards.withColumn("n", F.lit(60_000)), frequent, pairs, 4).collect()
+    counts = [phrases._unpacked(pa.scalar(bytes(row.phrases)), 5, row["size"])[-1].sum() for row in dealt]
+    assert sum(counts) == 300 * 199
+    assert sum(len(row.phrases) + len(row.words) for row in dealt) < 6 * 300 * 199
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([(1, "w1")], "item_id int, text string")

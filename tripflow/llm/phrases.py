@@ -1,15 +1,18 @@
 """Mine phrases whose words occur together far more often than apart.
 
-The corpus is cut into shards of word ids.  Each shard gets an FM-index: its
-word sequence in Burrows-Wheeler order, in which all places of a phrase are
-one interval of rows.  Mapping an interval's preceding words back into the
-order extends it to the left, so all phrases up to a length limit come out
-level by level with their counts, and counts add up across shards.
-
-A phrase can't be more frequent than its parts.  Words are therefore counted
-over the whole corpus first, then pairs of frequent words, then longer phrases
-made of frequent ones.  What is frequent reaches the shards as
-a filter of fixed size; a false hit costs a little work and changes no count.
+The corpus is cut into shards of word ids.  A phrase can't be more frequent than
+its parts.  Words are therefore counted over the whole corpus first, then pairs
+of frequent words by their hashes.  What is frequent reaches the shards as a
+filter of fixed size; a false hit costs a little work and changes no count.
+Shards are cut wherever a rare word or pair stands.
+
+Each shard gets an FM-index: its word sequence in Burrows-Wheeler order, in which
+all places of a phrase are one interval of rows.  Mapping an interval's preceding
+words back into the order extends it to the left, so phrases come out level by
+level with their counts.  Only the longest ones leave the shard.  Those that end
+in the same two words meet in one group, where shorter phrases are counted as
+endings of longer ones.  So each place in the corpus is shuffled at most once,
+however many phrases are frequent.
 
 Counts of one-word extensions, to the left and to the right, tell which phrases
 are mere pieces of longer ones.
@@ -22,7 +25,6 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,11 @@ LEAST = 30
 LONGEST = 4
 TOP = 2000
 COVERED_PERCENT = 80
-SHARD_WORDS = 500_000
-BATCH_SHARDS = 4  # shards that a task holds at a time
+SHARD_WORDS = 1_000_000
+BATCH_SHARDS = 2  # shards that a task holds at a time
+GROUP_WORDS = 4_000_000  # places in the corpus whose phrases are counted together
+HELD_PAIRS = 4_000_000  # pairs that a task gathers before it hands them on
+BLOCK_BITS, REST_BITS = 10, 26  # of a pair's hash: what deals pairs to groups, and what tells them apart there
 FILTER_BITS = 27  # the filter takes 2**27 bits, 16 MB
 SALTS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -128,17 +133,28 @@ class PhraseIndex:
         return self.phrases
 
     def extend_left(self) -> np.ndarray:
-        """The phrases one word longer; ``counts`` has how often each occurs."""
+        """Go on to the phrases one word longer; returns which phrase each of them extends."""
         parent = self.inside[self.following]
         starts, self.counts, self.inside = self._intervals(parent)
         self.phrases = np.column_stack([self.first[starts], self.phrases[parent[starts]]])
-        return self.phrases
-
-    def keep(self, chosen: np.ndarray) -> None:
-        """Extend only these phrases from now on."""
-        number = np.where(chosen, np.cumsum(chosen) - 1, -1)
-        self.inside = np.where(self.inside >= 0, number[self.inside], -1) if len(number) else self.inside
-        self.phrases, self.counts = self.phrases[chosen], self.counts[chosen]
+        return parent[starts]
+
+    def endings(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each place's phrase of ``longest`` words, or of all before it in its piece, and counts.
+
+        Phrases are written from their last word back, with zeros after the
+        first.  Single words are left out.
+        """
+        found = []
+        self.words()
+        for size in range(2, longest + 1):
+            phrases, counts = self.phrases, self.counts
+            extended = np.bincount(self.extend_left(), self.counts, len(phrases)).astype(np.int64)
+            if size > 2:
+                found.append((phrases[counts > extended], (counts - extended)[counts > extended]))
+        found.append((self.phrases, self.counts))
+        padded = [np.pad(phrases[:, ::-1], ((0, 0), (0, longest - phrases.shape[1]))) for phrases, _ in found]
+        return np.concatenate(padded), np.concatenate([counts for _, counts in found])
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
@@ -156,6 +172,11 @@ def _phrase_hashes(words: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _pair_hashes(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Hashes of each word of a sequence with the next."""
+    return _phrase_hashes(np.column_stack([hashes[numbers[:-1]], hashes[numbers[1:]]]))
+
+
 def _filter(keys: DataFrame):
     """A broadcast bit per possible ending of ``key``, set for those present."""
     place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
@@ -182,54 +203,132 @@ def _frequent_sequence(words: pa.Scalar, sequence: pa.Scalar, frequent: np.ndarr
     return hashes, numbers[np.append(True, ~doubled)]
 
 
-def _levels(words: pa.Scalar, sequence: pa.Scalar, filters: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(phrases, hashes, counts) of a shard for two words, three and so on.
+def _packed(columns: np.ndarray) -> bytes:
+    """Small numbers, compressed: all lowest bytes of a column first, then the next ones."""
+    parts = columns.astype(np.int32).view(np.uint8).reshape(*columns.shape, 4)
+    return pa.compress(parts.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
 
-    ``filters`` tell which words, pairs and longer phrases are frequent.  A
-    phrase appears when both phrases one word shorter in it are, and when it
-    is itself where that is known.
-    """
-    hashes, numbers = _frequent_sequence(words, sequence, filters[0].value)
-    index = PhraseIndex(numbers, len(filters) + 1)
-    index.words()
-    for size in range(2, len(filters) + 2):
-        index.extend_left()
-        index.keep(_marked(filters[size - 2].value, _phrase_hashes(hashes[index.phrases[:, :-1]])))
-        found = _phrase_hashes(hashes[index.phrases])
-        if size <= len(filters):
-            frequent = _marked(filters[size - 1].value, found)
-            index.keep(frequent)
-            found = found[frequent]
-        yield index.phrases, found, index.counts
-
-
-def _longest_counts(shards: DataFrame, filters: list) -> DataFrame:
-    """(key, times): how often each phrase one word longer than ``filters`` reach occurs in a shard."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, sequence in zip(batch.column("words"), batch.column("sequence")):
-                *_, (_, keys, counts) = _levels(words, sequence, filters)
-                for at in range(0, len(keys), 100_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000].view(np.int64)), pa.array(counts[at : at + 100_000])], names=["key", "times"])
 
-    return shards.select("words", "sequence").mapInArrow(counted, "key bigint, times bigint")
+def _unpacked(packed: pa.Scalar, columns: int, size: int) -> np.ndarray:
+    parts = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * columns * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(parts.reshape(columns, 4, size).transpose(0, 2, 1)).view(np.int32)[..., 0]
 
 
-def _phrase_counts(shards: DataFrame, filters: list) -> DataFrame:
-    """(lang, phrase, times) per shard, for phrases of two words and more."""
+def _summed(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct phrases in order, one a column, and their counts."""
+    order = np.lexsort(phrases[::-1])
+    phrases, counts = phrases[:, order], counts[order]
+    starts = np.flatnonzero(np.append(True, (phrases[:, 1:] != phrases[:, :-1]).any(axis=0)))
+    return phrases[:, starts], np.add.reduceat(counts, starts)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _frequent_pairs(shards: DataFrame, frequent, least: int) -> DataFrame:
+    """(key): ends of the hashes of word pairs found ``least`` times.
+
+    Pairs that share these bits count as one, which can only let more pass.
+    Sorted hashes lie close together, so their distances take few bytes.
+    """
+
+    def blocks(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        block = keys >> REST_BITS
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        gaps = np.diff(keys, prepend=0)
+        gaps[starts] = keys[starts] & ((1 << REST_BITS) - 1)
+        ends = np.append(starts[1:], len(keys))
+        packed = [_packed(np.stack([gaps[start:end], counts[start:end]])) for start, end in zip(starts, ends)]
+        return pa.RecordBatch.from_arrays([pa.array(block[starts]), pa.array(ends - starts), pa.array(packed, pa.binary())], names=["block", "size", "pairs"])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, pairs = [], 0
         for batch in batches:
-            for lang, words, sequence in zip(batch.column("lang").to_pylist(), batch.column("words"), batch.column("sequence")):
-                written = words.values
-                for found, _, counts in _levels(words, sequence, filters):
-                    for at in range(0, len(found), 20_000):
-                        columns = [written.take(pa.array(column)) for column in (found[at : at + 20_000] - 1).T]
-                        phrases = pc.binary_join_element_wise(*columns, " ")
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(counts[at : at + 20_000])], names=["lang", "phrase", "times"])
+            for words, sequence in zip(batch.column("words"), batch.column("sequence")):
+                hashes, numbers = _frequent_sequence(words, sequence, frequent.value)
+                found = _pair_hashes(hashes, numbers)[(numbers[:-1] > 0) & (numbers[1:] > 0)]
+                held.append((found & np.uint64((1 << BLOCK_BITS + REST_BITS) - 1)).astype(np.int64))
+                pairs += len(found)
+                if pairs >= HELD_PAIRS:
+                    yield blocks(held)
+                    held, pairs = [], 0
+        if pairs:
+            yield blocks(held)
+
+    def counted(group: pa.Table) -> pa.Table:
+        sizes = group.column("size").to_pylist()
+        gaps, counts = np.concatenate([_unpacked(packed, 2, size) for packed, size in zip(group.column("pairs"), sizes)], axis=1)
+        rests = np.concatenate([np.cumsum(part) for part in np.split(gaps.astype(np.int64), np.cumsum(sizes)[:-1])])
+        (rests,), times = _summed(rests[None], counts.astype(np.int64))
+        return pa.table({"key": (group.column("block")[0].as_py() << REST_BITS) + rests[times >= least]})
+
+    lists = shards.select("words", "sequence").mapInArrow(dealt, "block bigint, size bigint, pairs binary")
+    return lists.groupBy("block").applyInArrow(counted, "key bigint")
+
+
+def _linked_sequence(hashes: np.ndarray, numbers: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The sequence with an end of a piece between words that are no frequent pair, and without lone words."""
+    linked = (numbers[:-1] > 0) & (numbers[1:] > 0)
+    linked[linked] = _marked(pairs, _pair_hashes(hashes, numbers)[linked])
+    after, before = np.append(linked, False), np.append(False, linked)
+    kept = after | before
+    numbers, last = numbers[kept], np.flatnonzero(~after[kept])
+    return np.append(np.insert(numbers, last + 1, 0), 0).astype(np.int32)
+
+
+def _dealt_phrases(shards: DataFrame, frequent, pairs, longest: int) -> DataFrame:
+    """(lang, part, words, size, phrases): a shard's longest phrases, dealt by their last two words.
+
+    ``phrases`` holds ``size`` phrases and their counts column by column, as
+    numbers of the row's own ``words``.
+    """
 
-    return shards.select("lang", "words", "sequence").mapInArrow(counted, "lang string, phrase string, times bigint")
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, n, words, sequence in zip(batch.column("lang").to_pylist(), batch.column("n").to_pylist(), batch.column("words"), batch.column("sequence")):
+                hashes, numbers = _frequent_sequence(words, sequence, frequent.value)
+                numbers = _linked_sequence(hashes, numbers, pairs.value)
+                phrases, counts = PhraseIndex(numbers, longest).endings(longest)
+                part = (_phrase_hashes(hashes[phrases[:, :2]]) % np.uint64(n // GROUP_WORDS + 1)).astype(np.int64)
+                order = np.lexsort((phrases[:, 1], phrases[:, 0], part))
+                phrases, counts, part = phrases[order], counts[order], part[order]
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                rows = []
+                for start, end in zip(starts, np.append(starts[1:], len(part))):
+                    used, own = np.unique(np.append(0, phrases[start:end].T), return_inverse=True)
+                    columns = np.append(own[1:], counts[start:end]).reshape(longest + 1, -1)
+                    written = " ".join(words.values.take(pa.array(used[1:] - 1)).to_pylist())
+                    rows.append((lang, int(part[start]), written, int(end - start), _packed(columns)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["lang", "part", "words", "size", "phrases"])
+
+    return shards.select("lang", "n", "words", "sequence").mapInArrow(dealt, "lang string, part bigint, words string, size bigint, phrases binary")
+
+
+def _frequent_phrases(dealt: DataFrame, least: int, longest: int) -> DataFrame:
+    """(lang, phrase, times) of all phrases of two words and more found ``least`` times."""
+
+    def counted(group: pa.Table) -> pa.Table:
+        numbers: dict[str, int] = {}
+        held, places, most = [], 0, 2 * GROUP_WORDS
+        for words, size, packed in zip(*(group.column(name) for name in ("words", "size", "phrases"))):
+            known = np.array([0, *(numbers.setdefault(word, len(numbers) + 1) for word in words.as_py().split(" "))], np.int32)
+            columns = _unpacked(packed, longest + 1, size.as_py())
+            held.append((known[columns[:-1]], columns[-1].astype(np.int64)))
+            places += len(columns[-1])
+            if places > most:
+                held = [_summed(*(np.concatenate(column, axis=-1) for column in zip(*held)))]
+                places = len(held[0][1])
+                most = max(most, 2 * places)
+        phrases, counts = _summed(*(np.concatenate(column, axis=-1) for column in zip(*held)))
+        written = np.array(["", *numbers], object)
+        found, times = [], []
+        for size in range(longest, 1, -1):
+            phrases, counts = _summed(phrases[:size], counts) if size < longest else (phrases, counts)
+            often = (counts >= least) & (phrases[-1] > 0)
+            found += map(" ".join, written[phrases[::-1, often].T])
+            times.append(counts[often])
+        return pa.table({"lang": pa.repeat(group.column("lang")[0], len(found)), "phrase": pa.array(found, pa.string()), "times": np.concatenate(times)})
+
+    return dealt.groupBy("lang", "part").applyInArrow(counted, "lang string, phrase string, times bigint")
 
 
 @contextmanager
@@ -255,18 +354,18 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     """
     spark = docs.sparkSession
     folder = shared_folder(spark, "phrases")
-    word_shards(docs).write.parquet(folder)
+    word_shards(docs).write.option("compression", "zstd").parquet(folder)
     shards = spark.read.parquet(folder)
-    sizes = shards.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = pinned(shards.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n")))
     each = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
     words = pinned(each.groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("times")).where(F.col("times") >= least))
-    filters = [_filter(words.select(F.xxhash64("phrase").alias("key")))]
-    often = lambda counts, *keys: counts.groupBy(*keys).agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    frequent = _filter(words.select(F.xxhash64("phrase").alias("key")))
+    with small_batches(spark):
+        pairs = pinned(_frequent_pairs(shards, frequent, least))
+    pairs = _filter(pairs)
     with small_batches(spark):
-        while len(filters) < longest - 1:
-            filters.append(_filter(often(_longest_counts(shards, filters), "key")))
-        phrases = often(_phrase_counts(shards, filters), "lang", "phrase")
-        phrases = pinned(phrases)
+        dealt = _dealt_phrases(shards.join(F.broadcast(sizes), "lang"), frequent, pairs, longest)
+        phrases = pinned(_frequent_phrases(dealt, least, longest))
     return words.unionByName(phrases).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times"), sizes
 
 
